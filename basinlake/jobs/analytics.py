@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinlake.plans import analytics, quality, warehouse
+from basinlake.plans import analytics, network, quality, warehouse
 from basinlake.session import store_root
 from basinlake.sources.tables import TableStore, read_input
 
@@ -120,3 +120,11 @@ def duplicate_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_submissions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_submissions_by_month(_vol(spark, source_dir))
+
+
+def facility_flow_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.facility_flow_components(_vol(spark, source_dir))
+
+
+def plant_supply_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.plant_supply_reach(_vol(spark, source_dir))
