@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinlake.plans import analytics, network, quality, warehouse
+from basinlake.plans import analytics, decline, network, quality, warehouse
 from basinlake.session import store_root
 from basinlake.sources.tables import TableStore, read_input
 
@@ -128,3 +128,11 @@ def facility_flow_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plant_supply_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.plant_supply_reach(_vol(spark, source_dir))
+
+
+def well_decline_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return decline.well_decline_curve_fit(_ngl(spark, source_dir))
+
+
+def forecast_well_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    return decline.forecast_well_production(_ngl(spark, source_dir), _wells(spark, source_dir))
