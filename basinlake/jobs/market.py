@@ -101,3 +101,31 @@ def import_market_snapshots(spark: SparkSession, source_dir: str, target: str |
     store = TableStore(spark, target or store_root(spark, source_dir))
     written = [(name, store.replace(read_input(spark, source_dir, src), name)) for name, src in snapshots.items()]
     return row_count_table(spark, written)
+
+
+def build_silver_articles(spark: SparkSession, source_dir: str, target: str | None = None,
+                          backend=None) -> DataFrame:
+    """Bronze articles (fetched and scraped) → extracted fields → oil and gas only → recommendation."""
+    from basinlake.jobs.bronze import bronze_articles
+
+    store = TableStore(spark, target or store_root(spark, source_dir))
+    bronze_df = bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir), store)
+    return store.replace(market.build_silver(bronze_df, backend), "silver_market_data")
+
+
+def refresh_market_layers(spark: SparkSession, source_dir: str, target: str | None = None,
+                          backend=None) -> DataFrame:
+    """Rebuild bronze, silver and gold in order, each from the stored layer before it.
+
+    Returns the row count of each refreshed layer.
+    """
+    from basinlake.jobs.bronze import bronze_articles
+
+    store = TableStore(spark, target or store_root(spark, source_dir))
+    bronze_df = store.replace(
+        bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir), store),
+        "bronze_market_data")
+    silver = store.replace(market.build_silver(bronze_df, backend), "silver_market_data")
+    gold = store.replace(gold_summary(silver, store, backend), "gold_market_summary")
+    return row_count_table(spark, [("bronze_market_data", bronze_df), ("silver_market_data", silver),
+                                   ("gold_market_summary", gold)])

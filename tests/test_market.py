@@ -84,3 +84,19 @@ def test_model_backend_calls_once_per_non_null_prompt(spark):
     b = ModelBackend(lambda: (lambda prompts: ["answer: " + p[-5:] for p in prompts]))
     out = df.select(b.recommend_article(F.col("summary"), F.lit("positive"), F.col("d")).alias("r")).collect()
     assert out[0].r.startswith("answer") and out[1].r is None and out[2].r.startswith("answer")
+
+
+def test_silver_keeps_relevant_articles_and_refresh_counts_layers(spark, sf_small, scratch_dir):
+    silver = jobs.build_silver_articles(spark, sf_small, scratch_dir)
+    assert silver.columns == market.SILVER_COLUMNS
+    rows = silver.collect()
+    keywords = ("oil", "gas", "crude", "petroleum", "brent", "wti", "lng", "energy", "barrel", "opec", "fuel",
+                "diesel", "gasoline", "hydrocarbon")
+    for r in rows:
+        text = " ".join(x for x in (r.commodity, r.headline) if x).lower()
+        assert any(k in text for k in keywords)
+    counts = {r.table_name: r.row_count for r in jobs.refresh_market_layers(spark, sf_small, scratch_dir).collect()}
+    assert counts["silver_market_data"] == len(rows)
+    gold = spark.read.parquet(scratch_dir + "/gold_market_summary/" + open(
+        scratch_dir + "/gold_market_summary/_current").read().split('"')[3])
+    assert gold.agg(F.sum("article_count")).first()[0] == len(rows)
