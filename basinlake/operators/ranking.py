@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinlake.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, order_col: str, group_cols: list[str] | tuple[str, ...] = (),
                 ascending: bool = True, method: str = "rank", name: str = "rank",
@@ -31,9 +33,12 @@ def rank_within(df: DataFrame, order_col: str, group_cols: list[str] | tuple[str
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(order_col).asc_nulls_last() if ascending else F.col(order_col).desc_nulls_last()
     groups = list(group_cols)
+    # The slice of each row is fixed once, in a reliable checkpoint: range bounds come from sampling,
+    # so recomputing the slicing for the counts could place rows differently than for the ranks.
+    checkpoint_root(spark)
     sliced = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], order).withColumn(
         "_slice", F.spark_partition_id()
-    )
+    ).checkpoint(eager=True)
     local_fn = F.rank() if method == "rank" else F.row_number()
     local = sliced.withColumn("_local", local_fn.over(Window.partitionBy("_slice", *groups).orderBy(order)))
 
