@@ -23,18 +23,27 @@ FIT_SCHEMA = ("well_id string, months_used long, initial_rate_m3 double, initial
 B_GRID = np.round(np.concatenate([[0.0], np.linspace(0.05, 2.0, 40)]), 4)
 
 
+def _line_fit(t: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Least-squares slope and intercept of y on t (closed form)."""
+    tm, ym = t.mean(), y.mean()
+    dt = t - tm
+    denom = float(dt @ dt)
+    slope = float(dt @ (y - ym)) / denom if denom > 0 else 0.0
+    return slope, float(ym - slope * tm)
+
+
 def _fit_one(t: np.ndarray, q: np.ndarray) -> tuple[float, float, float, float]:
     """Best (qi, Di, b, rmse of ln q) over the exponent grid for q(t) = qi / (1 + b Di t)^(1/b)."""
     lq = np.log(q)
     best = (np.nan, np.nan, np.nan, np.inf)
     for b in B_GRID:
         if b == 0.0:
-            slope, intercept = np.polyfit(t, lq, 1)
+            slope, intercept = _line_fit(t, lq)
             qi, di = float(np.exp(intercept)), float(-slope)
             pred = intercept + slope * t
         else:
             # For fixed b the model is linear in t after the transform q^-b = qi^-b (1 + b Di t).
-            slope, intercept = np.polyfit(t, q ** (-b), 1)
+            slope, intercept = _line_fit(t, q ** (-b))
             if intercept <= 0 or slope <= 0:
                 continue
             qi = float(intercept ** (-1.0 / b))

@@ -7,7 +7,8 @@
 * :func:`stream_daily_sentiment` keeps the daily per-commodity summary
   current.  Aggregation state (counts and the headline and recommendation
   lists) lives in the checkpoint without a watermark, so late articles update
-  their day; each batch upserts the rows it changed.
+  their day; each batch upserts the rows it changed, rewriting only the
+  months (table partitions) those rows fall in.
 """
 
 from __future__ import annotations
@@ -73,8 +74,10 @@ def summary_aggregate(articles: DataFrame) -> DataFrame:
 def stream_daily_sentiment_to(article_stream: DataFrame, table_path: str, work_dir: str, checkpoint: str) -> None:
     def upsert(changed: DataFrame, batch_id: int) -> None:
         rows = changed.withColumn("headlines", F.sort_array("headlines")).withColumn(
-            "article_recommendations", F.sort_array("article_recommendations")).select(*SUMMARY_COLUMNS)
-        upsert_by_key(rows, table_path, ["market_date", "commodity"], "market_date", f"{work_dir}/batch={batch_id}")
+            "article_recommendations", F.sort_array("article_recommendations")).select(
+            *SUMMARY_COLUMNS, F.date_format("market_date", "yyyy-MM").alias("market_month"))
+        upsert_by_key(rows, table_path, ["market_date", "commodity"], "market_month",
+                      f"{work_dir}/batch={batch_id}")
 
     writer = (summary_aggregate(article_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
