@@ -23,8 +23,8 @@ def _col(c) -> Column:
 
 def number_text(c) -> Column:
     """The trimmed number text, or NULL when the value is not a number."""
-    c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), F.regexp_extract(c, NUMBER_PATTERN, 1))
+    # One regex pass: no match gives '' (a match is never empty), which becomes NULL.
+    return F.nullif(F.regexp_extract(_col(c), NUMBER_PATTERN, 1), F.lit(""))
 
 
 def parse_number(c) -> Column:
@@ -34,13 +34,12 @@ def parse_number(c) -> Column:
 
 def parse_decimal(c, precision: int = 18, scale: int = 1) -> Column:
     """Text → DECIMAL(precision, scale), rounding halves away from zero."""
-    return number_text(c).try_cast(f"decimal(38,18)").cast(f"decimal({precision},{scale})")
+    return number_text(c).try_cast("decimal(38,18)").try_cast(f"decimal({precision},{scale})")
 
 
 def parse_int(c) -> Column:
     """Text of an integer (zero padding allowed) → INT; anything else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), F.regexp_extract(c, INTEGER_PATTERN, 1)).try_cast("int")
+    return F.nullif(F.regexp_extract(_col(c), INTEGER_PATTERN, 1), F.lit("")).try_cast("int")
 
 
 def is_blank(c) -> Column:
