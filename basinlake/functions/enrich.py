@@ -124,6 +124,13 @@ class ModelBackend:
     name = "model"
 
     def __init__(self, factory: Callable[[], Callable[[list[str]], list[str]]]):
+        from pyspark.sql import SparkSession
+
+        from basinlake.session import ship_package
+
+        active = SparkSession.getActiveSession()
+        if active is not None:
+            ship_package(active)
         self._ask = _model_udf(factory)
 
     def extract(self, text: Column) -> Column:

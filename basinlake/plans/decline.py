@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinlake.plans.analytics import monthly_well_oil
+from basinlake.session import ship_package
 
 FIT_SCHEMA = ("well_id string, months_used long, initial_rate_m3 double, initial_decline double, "
               "b_exponent double, rmse_log double")
@@ -71,6 +72,7 @@ def well_decline_curve_fit(ngl_volumes: DataFrame, min_months: int = 3) -> DataF
                             columns=["well_id", "months_used", "initial_rate_m3", "initial_decline", "b_exponent",
                                      "rmse_log"])
 
+    ship_package(ngl_volumes.sparkSession)
     counts = m.groupBy("well_id").agg(F.count(F.lit(1)).alias("n"))
     eligible = m.join(counts.where(F.col("n") >= min_months).select("well_id"), "well_id", "left_semi")
     return eligible.groupBy("well_id").applyInPandas(fit, FIT_SCHEMA)

@@ -73,3 +73,31 @@ def store_root(spark: SparkSession, source_dir: str | None = None) -> str:
         digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
         root = f"{root}/src-{digest}"
     return root
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``spark-submit --py-files``).
+
+    Steps that run Python on executors (unpacking archives, searches, model
+    calls, per-well fits) pickle functions of this package by reference, so
+    the workers must be able to import it.  The package is zipped once per
+    Spark context and distributed with ``SparkContext.addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="basinlake-pyfiles-"), "basinlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

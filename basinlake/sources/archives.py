@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinlake.session import ship_package
+
 MANIFEST_SCHEMA = ("path string, mtime_us long, member_path string, member_bytes long, "
                    "data_lines long, staged_path string, header string")
 
@@ -80,6 +82,7 @@ def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
     """
     from pyarrow import fs as pafs
 
+    ship_package(archives.sparkSession)
     staging_dir = staging_dir.rstrip("/")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinlake.session import ship_package
+
 CLIENT_CONF = "basinlake.search.client"
 
 FETCH_SCHEMA = "query string, requested_at timestamp, response string, fetch_error string"
@@ -58,6 +60,7 @@ def fetch_search_results(queries: DataFrame, client_factory: Callable[[], Search
     by default each request records when it was sent.  Task retries resend
     their queries, so store the result before reusing it.
     """
+    ship_package(queries.sparkSession)
     n = partitions or int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fixed = pd.Timestamp(requested_at) if requested_at else None
     if fixed is not None and fixed.tzinfo is None:
