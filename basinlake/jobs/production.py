@@ -85,19 +85,23 @@ def build_production_warehouse(spark: SparkSession, source_dir: str, target: str
 
     The raw tables are stored first; every derived table is then computed from
     the stored copies, so each step reads exactly what the step before wrote.
-    Snapshot folders are named after the step, so a rerun overwrites its own
-    output rather than adding copies.
+    Report lines and emissions are partitioned by month, so month filters
+    prune whole folders.  Snapshot folders are named after the step, so a
+    rerun overwrites its own output rather than adding copies.
     """
     store = _store(spark, source_dir, target)
-    vol = store.replace(read_input(spark, source_dir, "volumetrics"), "volumetrics", "build")
-    ngl = store.replace(read_input(spark, source_dir, "ngl_volumes"), "ngl_volumes", "build")
+    vol = store.replace(read_input(spark, source_dir, "volumetrics"), "volumetrics", "build",
+                        partition_by=["ProductionMonth"])
+    ngl = store.replace(read_input(spark, source_dir, "ngl_volumes"), "ngl_volumes", "build",
+                        partition_by=["ProductionMonth"])
     codes = store.replace(read_input(spark, source_dir, "field_codes"), "field_codes", "build")
     prices = store.replace(warehouse.market_price_benchmarks(read_input(spark, source_dir, "market_prices")),
                            "market_prices", "build")
     facilities = store.replace(warehouse.build_facilities(vol), "facilities", "build")
     operators = store.replace(warehouse.build_operators(vol), "operators", "build")
     wells = store.replace(warehouse.build_wells(ngl, codes), "wells", "build")
-    emissions = store.replace(warehouse.build_facility_emissions(vol), "facility_emissions", "build")
+    emissions = store.replace(warehouse.build_facility_emissions(vol), "facility_emissions", "build",
+                              partition_by=["production_month"])
     return row_count_table(spark, [
         ("volumetrics", vol), ("ngl_volumes", ngl), ("facilities", facilities), ("operators", operators),
         ("field_codes", codes), ("wells", wells), ("facility_emissions", emissions), ("market_prices", prices),

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -85,21 +86,27 @@ class TableStore:
     def _marker(self, name: str) -> str:
         return f"{self.root}/{name}/_current"
 
+    def _current(self, name: str) -> dict | None:
+        text = _read_text(self.spark, self._marker(name))
+        return None if text is None else json.loads(text)
+
     def location(self, name: str) -> str | None:
         """Folder of the table's current snapshot, or None when it was never written."""
-        current = _read_text(self.spark, self._marker(name))
-        if current is None:
-            return None
-        return f"{self.root}/{name}/{json.loads(current)['snapshot']}"
+        current = self._current(name)
+        return None if current is None else f"{self.root}/{name}/{current['snapshot']}"
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        loc = self.location(name)
-        if loc is None:
+        """The current snapshot, with the schema it was written with (partition columns keep their type)."""
+        current = self._current(name)
+        if current is None:
             raise FileNotFoundError(f"table {name} has not been written under {self.root}")
-        return self.spark.read.parquet(loc)
+        reader = self.spark.read
+        if current.get("schema"):
+            reader = reader.schema(T.StructType.fromJson(json.loads(current["schema"])))
+        return reader.parquet(f"{self.root}/{name}/{current['snapshot']}")
 
     def replace(self, df: DataFrame, name: str, snapshot_key: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
@@ -120,8 +127,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        _write_text_atomically(self.spark, self._marker(name), json.dumps({"snapshot": snapshot}))
-        return self.spark.read.parquet(path)
+        marker = {"snapshot": snapshot, "schema": df.schema.json()}
+        _write_text_atomically(self.spark, self._marker(name), json.dumps(marker))
+        return self.read(name)
 
 
 def row_count_table(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> DataFrame:
