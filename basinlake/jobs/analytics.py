@@ -136,3 +136,15 @@ def well_decline_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_well_production(spark: SparkSession, source_dir: str) -> DataFrame:
     return decline.forecast_well_production(_ngl(spark, source_dir), _wells(spark, source_dir))
+
+
+def operator_monthly_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.operator_monthly_emissions(warehouse.build_facility_emissions(_vol(spark, source_dir)))
+
+
+def field_production_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.field_production_summary(_wells(spark, source_dir))
+
+
+def monthly_oil_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_oil_value(_vol(spark, source_dir), read_input(spark, source_dir, "market_prices"))

@@ -18,7 +18,7 @@ from basinlake.functions.units import BBL_PER_M3, DAYS_PER_MONTH, MCF_PER_E3M3
 from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.operators.ranking import exact_percentiles, rank_within
 from basinlake.plans import oracle
-from basinlake.plans.warehouse import BUILD_FACILITIES_SQL, BUILD_WELLS_SQL
+from basinlake.plans.warehouse import BUILD_FACILITIES_SQL, BUILD_FACILITY_EMISSIONS_SQL, BUILD_WELLS_SQL
 
 NGL_PRODUCT_COLUMNS = ["EthaneMixVolume", "EthaneSpecVolume", "PropaneMixVolume", "PropaneSpecVolume",
                        "ButaneMixVolume", "ButaneSpecVolume", "PentaneMixVolume", "PentaneSpecVolume",
@@ -456,3 +456,71 @@ WITH g AS (
   FROM volumetrics WHERE ActivityID IN ('REC', 'PROD', 'DISP', 'INJ', 'FUEL', 'FLARE', 'VENT') GROUP BY 1, 2, 3)
 SELECT *, receipts + production - dispositions - injected - used AS imbalance FROM g
 """
+
+
+def operator_monthly_emissions(emissions: DataFrame) -> DataFrame:
+    """Flared, vented and fuel gas per operator business id and month, from facility-month emissions.
+
+    Each facility-month counts under the operator recorded on its emission lines.
+    """
+    return emissions.where(F.col("operator_baid").isNotNull()).groupBy("operator_baid", "production_month").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.sum("flare_volume").alias("flare_e3m3"),
+        F.sum("vent_volume").alias("vent_e3m3"),
+        F.sum("fuel_volume").alias("fuel_e3m3"),
+        F.sum("total_emissions_volume").alias("total_e3m3"),
+    )
+
+
+def field_production_summary(wells: DataFrame) -> DataFrame:
+    """Wells and lifetime oil (bbl), gas (mcf) and water (m3) per field display name."""
+    return wells.groupBy("field_display_name").agg(
+        F.count(F.lit(1)).alias("wells"),
+        F.round(F.sum("total_oil_m3") * F.lit(BBL_PER_M3), 0).alias("total_oil_bbl"),
+        F.round(F.sum("total_gas_e3m3") * F.lit(MCF_PER_E3M3), 0).alias("total_gas_mcf"),
+        F.sum("total_water_m3").alias("total_water_m3"),
+    )
+
+
+def monthly_oil_value(volumetrics: DataFrame, market_prices: DataFrame) -> DataFrame:
+    """Monthly produced oil in barrels valued at the light and heavy benchmarks (USD and CAD).
+
+    Production lines (ActivityID PROD) of oil products are summed per month and
+    joined to that month's benchmarks; months without a benchmark are dropped.
+    """
+    oil = volumetrics.where((F.col("ActivityID") == "PROD") & is_oil(F.col("ProductID"))).groupBy(
+        F.col("ProductionMonth").alias("price_month")
+    ).agg(F.sum(_vol()).alias("oil_m3")).where(F.col("oil_m3").isNotNull())
+    prices = bounded_broadcast(market_prices.select(
+        "price_month", F.col("wti_usd_bbl").cast("double").alias("wti"), F.col("wcs_usd_bbl").cast("double")
+        .alias("wcs"), F.col("exchange_rate_usd_cad").cast("double").alias("fx")))
+    bbl = F.col("oil_m3") * F.lit(BBL_PER_M3)
+    return oil.join(prices, "price_month").select(
+        F.col("price_month").alias("production_month"), "oil_m3", bbl.alias("oil_bbl"),
+        (bbl * F.col("wti")).alias("value_wti_usd"), (bbl * F.col("wcs")).alias("value_wcs_usd"),
+        (bbl * F.col("wcs") * F.col("fx")).alias("value_wcs_cad"))
+
+
+OPERATOR_MONTHLY_EMISSIONS_SQL = f"""
+WITH em AS ({BUILD_FACILITY_EMISSIONS_SQL})
+SELECT operator_baid, production_month, count(*) AS facilities, sum(flare_volume) AS flare_e3m3,
+  sum(vent_volume) AS vent_e3m3, sum(fuel_volume) AS fuel_e3m3, sum(total_emissions_volume) AS total_e3m3
+FROM em WHERE operator_baid IS NOT NULL GROUP BY 1, 2
+"""
+
+FIELD_PRODUCTION_SUMMARY_SQL = f"""
+WITH wells AS ({BUILD_WELLS_SQL})
+SELECT field_display_name, count(*) AS wells, round(sum(total_oil_m3) * {BBL_PER_M3}) AS total_oil_bbl,
+  round(sum(total_gas_e3m3) * {MCF_PER_E3M3}) AS total_gas_mcf, sum(total_water_m3) AS total_water_m3
+FROM wells GROUP BY 1
+"""
+
+MONTHLY_OIL_VALUE_SQL = f"""
+WITH o AS (SELECT ProductionMonth AS m, sum({_V}) AS oil_m3 FROM volumetrics
+           WHERE ActivityID = 'PROD' AND {_OIL} GROUP BY 1)
+SELECT o.m AS production_month, o.oil_m3, o.oil_m3 * {BBL_PER_M3} AS oil_bbl,
+  o.oil_m3 * {BBL_PER_M3} * CAST(p.wti_usd_bbl AS DOUBLE) AS value_wti_usd,
+  o.oil_m3 * {BBL_PER_M3} * CAST(p.wcs_usd_bbl AS DOUBLE) AS value_wcs_usd,
+  o.oil_m3 * {BBL_PER_M3} * CAST(p.wcs_usd_bbl AS DOUBLE) * CAST(p.exchange_rate_usd_cad AS DOUBLE) AS value_wcs_cad
+FROM o JOIN market_prices p ON p.price_month = o.m WHERE o.oil_m3 IS NOT NULL
+"""

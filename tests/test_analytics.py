@@ -29,6 +29,9 @@ CASES = [
     (jobs.validate_ngl_rows, quality.VALIDATE_NGL_ROWS_SQL, 1e-9),
     (jobs.duplicate_report_lines, quality.DUPLICATE_REPORT_LINES_SQL, 1e-9),
     (jobs.late_submissions_by_month, quality.LATE_SUBMISSIONS_BY_MONTH_SQL, 1e-9),
+    (jobs.operator_monthly_emissions, analytics.OPERATOR_MONTHLY_EMISSIONS_SQL, 1e-9),
+    (jobs.field_production_summary, analytics.FIELD_PRODUCTION_SUMMARY_SQL, 1e-9),
+    (jobs.monthly_oil_value, analytics.MONTHLY_OIL_VALUE_SQL, 1e-9),
 ]
 
 
