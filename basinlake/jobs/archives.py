@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.plans import warehouse
 from basinlake.plans.warehouse import NGL_COLUMNS, VOLUMETRIC_COLUMNS
 from basinlake.session import store_root
@@ -70,7 +71,7 @@ def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame
     paths = rows.select(F.col("path").alias("source_path")).distinct()
     kept = existing.select(*VOLUMETRIC_COLUMNS, "source_path").where(
         ~F.coalesce(F.col("ProductionMonth") == month, F.lit(False))
-    ).join(F.broadcast(paths), "source_path", "left_anti")
+    ).join(bounded_broadcast(paths), "source_path", "left_anti")
     table = store.replace(kept.unionByName(loaded), "volumetrics", snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_facilities(table), "facilities", snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_operators(table), "operators", snapshot_key=f"reload-{month}")

@@ -65,6 +65,7 @@ def validate_volumetric_rows(quarantine: DataFrame) -> DataFrame:
     counts = quarantine.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
         F.count(F.lit(1)).alias("lines"))
     all_reasons = spark.createDataFrame([(r,) for r in VOLUMETRIC_REASONS], "reason string")
+    # counts has at most one row per rule, so broadcasting it is bounded by construction.
     return all_reasons.join(F.broadcast(counts), "reason", "left").select(
         "reason", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))
 

@@ -204,6 +204,36 @@ def market_price_benchmarks(market_prices: DataFrame) -> DataFrame:
     )
 
 
+# Documented key relationships between warehouse tables: (left table, right table) → (left key, right key).
+KEY_RELATIONSHIPS = {
+    ("volumetrics", "facilities"): ("ReportingFacilityID", "facility_id"),
+    ("volumetrics", "operators"): ("OperatorBAID", "operator_baid"),
+    ("ngl_volumes", "wells"): ("WellID", "well_id"),
+    ("wells", "facilities"): ("facility_id", "facility_id"),
+    ("wells", "field_codes"): ("field_name", "field_code"),
+    ("facility_emissions", "facilities"): ("facility_id", "facility_id"),
+}
+
+
+def join_related(tables: dict[str, DataFrame], left: str, right: str, how: str = "inner") -> DataFrame:
+    """Join two warehouse tables along their documented key (either order).
+
+    Columns of the right table that share a name with the left table are
+    prefixed with the right table's name, so both sides stay readable.
+    """
+    if (left, right) in KEY_RELATIONSHIPS:
+        lkey, rkey = KEY_RELATIONSHIPS[(left, right)]
+    elif (right, left) in KEY_RELATIONSHIPS:
+        rkey, lkey = KEY_RELATIONSHIPS[(right, left)]
+    else:
+        raise KeyError(f"no documented key between {left} and {right}")
+    lhs = tables[left]
+    rhs = tables[right]
+    rhs = rhs.select(*[F.col(c).alias(f"{right}_{c}" if c in lhs.columns else c) for c in rhs.columns])
+    rkey_renamed = f"{right}_{rkey}" if rkey in lhs.columns else rkey
+    return lhs.join(rhs, lhs[lkey] == rhs[rkey_renamed], how)
+
+
 # Reference statements (DuckDB) for the builders above.
 BUILD_FACILITIES_SQL = f"""
 WITH ranked AS (

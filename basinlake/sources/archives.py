@@ -32,6 +32,9 @@ MANIFEST_SCHEMA = ("path string, mtime_us long, member_path string, member_bytes
 
 ENCODING = "ISO-8859-1"
 
+# The file-to-archive map is broadcast only up to this many staged files (its size is known from the listing).
+MAX_BROADCAST_FILES = 200_000
+
 
 def _staged_name(path: str, mtime_us: int, member_path: str) -> str:
     key = f"{path}\n{int(mtime_us)}\n{member_path}"
@@ -139,8 +142,9 @@ def read_staged_reports(spark: SparkSession, manifest: DataFrame, columns: list[
     by_header: dict[str, list[str]] = {}
     for f in files:
         by_header.setdefault(f.header, []).append(f.staged_path)
-    origin = F.broadcast(manifest.select(_basename(F.col("staged_path")).alias("_file"),
-                                         F.col("path").alias("source_path")))
+    origin = manifest.select(_basename(F.col("staged_path")).alias("_file"), F.col("path").alias("source_path"))
+    if len(files) <= MAX_BROADCAST_FILES:
+        origin = F.broadcast(origin)
     parts = []
     for paths in by_header.values():
         df = (spark.read.option("header", True).option("encoding", ENCODING).option("multiLine", True)

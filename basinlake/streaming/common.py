@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.session import checkpoint_root
 from basinlake.sources.tables import path_exists
 
@@ -58,8 +59,8 @@ def upsert_by_key(changed: DataFrame, table_path: str, keys: list[str], partitio
     if path_exists(spark, table_path):
         current = spark.read.parquet(table_path)
         touched = changed.select(partition_col).distinct()
-        in_touched = current.join(F.broadcast(touched), current[partition_col].eqNullSafe(touched[partition_col]),
-                                  "left_semi")
+        touched = bounded_broadcast(touched)
+        in_touched = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
         cond = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(changed[k]) for k in keys])
         merged = in_touched.join(changed, cond, "left_anti").unionByName(changed.select(*in_touched.columns))
     else:

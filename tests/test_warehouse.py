@@ -23,3 +23,22 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql, ordered):
     src = request.getfixturevalue(which)
     assert_same(job(spark, src), duck(src), sql, ordered=ordered)
+
+
+def test_join_related_follows_documented_keys(spark, sf_small):
+    from basinlake.sources.tables import read_input
+    vol = read_input(spark, sf_small, "volumetrics")
+    ngl = read_input(spark, sf_small, "ngl_volumes")
+    codes = read_input(spark, sf_small, "field_codes")
+    tables = {"volumetrics": vol, "ngl_volumes": ngl, "field_codes": codes,
+              "facilities": warehouse.build_facilities(vol), "operators": warehouse.build_operators(vol),
+              "wells": warehouse.build_wells(ngl, codes), "facility_emissions": warehouse.build_facility_emissions(vol)}
+    wells = tables["wells"]
+    left = warehouse.join_related(tables, "wells", "field_codes", "left")
+    assert left.count() == wells.count()
+    swapped = warehouse.join_related(tables, "facilities", "wells")
+    assert swapped.count() == warehouse.join_related(tables, "wells", "facilities").count()
+    emis = warehouse.join_related(tables, "facility_emissions", "facilities")
+    assert "facilities_facility_name" in emis.columns
+    with pytest.raises(KeyError):
+        warehouse.join_related(tables, "operators", "wells")
