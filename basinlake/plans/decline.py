@@ -2,8 +2,8 @@
 
 Monthly volumes are first summed per (well, month) with Spark, so every well's
 history is at most one row per reporting month.  The hyperbolic fit then runs
-per well in ``applyInPandas`` (a group is one well's months, so its size is
-bounded by the reporting span, never by how many lines share a key).  The
+on each well's months gathered into arrays (bounded by the reporting span,
+never by how many lines share a key), many wells per Arrow batch.  The
 forecast needs only sums and regressions and stays in built-in aggregates.
 """
 
@@ -60,22 +60,25 @@ def well_decline_curve_fit(ngl_volumes: DataFrame, min_months: int = 3) -> DataF
     """Hyperbolic (Arps) decline per well: initial rate, initial decline per month and exponent b.
 
     Months with positive oil count; t is months since the well's first such month.
+    Each well's history (one value per month) is gathered into two arrays with
+    built-in aggregates, and ``mapInPandas`` fits many wells per Arrow batch.
     """
-    m = monthly_well_oil(ngl_volumes).where(F.col("oil") > 0).select("well_id", "t", "oil")
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        t = (pdf["t"] - pdf["t"].iloc[0]).to_numpy(dtype=float)
-        q = pdf["oil"].to_numpy(dtype=float)
-        qi, di, b, rmse = _fit_one(t, q)
-        return pd.DataFrame([(pdf["well_id"].iloc[0], len(pdf), qi, di, b, rmse)],
-                            columns=["well_id", "months_used", "initial_rate_m3", "initial_decline", "b_exponent",
-                                     "rmse_log"])
-
     ship_package(ngl_volumes.sparkSession)
-    counts = m.groupBy("well_id").agg(F.count(F.lit(1)).alias("n"))
-    eligible = m.join(counts.where(F.col("n") >= min_months).select("well_id"), "well_id", "left_semi")
-    return eligible.groupBy("well_id").applyInPandas(fit, FIT_SCHEMA)
+    m = monthly_well_oil(ngl_volumes).where(F.col("oil") > 0)
+    hist = m.groupBy("well_id").agg(F.sort_array(F.collect_list(F.struct("t", "oil"))).alias("h")).where(
+        F.size("h") >= min_months).select("well_id", F.col("h.t").alias("t"), F.col("h.oil").alias("oil"))
+
+    def fit(batches):
+        for pdf in batches:
+            rows = []
+            for well, ts, qs in zip(pdf["well_id"], pdf["t"], pdf["oil"]):
+                t = np.asarray(ts, dtype=float)
+                qi, di, b, rmse = _fit_one(t - t[0], np.asarray(qs, dtype=float))
+                rows.append((well, len(t), qi, di, b, rmse))
+            yield pd.DataFrame(rows, columns=["well_id", "months_used", "initial_rate_m3", "initial_decline",
+                                              "b_exponent", "rmse_log"])
+
+    return hist.mapInPandas(fit, FIT_SCHEMA)
 
 
 def _log_trend(history: DataFrame, value: str) -> list:

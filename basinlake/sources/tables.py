@@ -123,6 +123,10 @@ class TableStore:
         if current is not None and current.endswith("/" + snapshot):
             snapshot = f"snap-{key}-b"
         path = f"{self.root}/{name}/{snapshot}"
+        if partition_by:
+            # Rebalance on the partition columns: adaptive execution splits large folders
+            # into several files and merges small ones, instead of one file per task per folder.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
