@@ -22,80 +22,99 @@ def _wells(spark, src) -> DataFrame:
 
 
 def facility_operator_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a facility's majority operator differs from its previous reported month."""
     return analytics.facility_operator_changes(_vol(spark, source_dir))
 
 
 def emissions_intensity_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities ranked by (flare + vent) / produced gas over the whole period, highest first."""
     return analytics.emissions_intensity_ranking(_vol(spark, source_dir))
 
 
 def operator_benchmarking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oil per producing facility by operator, with its percentile rank among operators."""
     return analytics.operator_benchmarking(_vol(spark, source_dir))
 
 
 def formation_production_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of lifetime oil per well, by formation."""
     return analytics.formation_production_percentiles(_wells(spark, source_dir))
 
 
 def approx_formation_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and p90 of lifetime oil per well; rank error about 1/accuracy."""
     return analytics.approx_formation_percentiles(_wells(spark, source_dir))
 
 
 def approx_operator_facility_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimates of distinct facilities and months per operator."""
     return analytics.approx_operator_facility_counts(_vol(spark, source_dir))
 
 
 def well_decline_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exponential decline per well: minus the least-squares slope of ln(oil) on months on production."""
     return analytics.well_decline_rates(_ngl(spark, source_dir))
 
 
 def production_price_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of monthly oil production with the light-oil benchmark."""
     return analytics.production_price_correlation(_vol(spark, source_dir), read_input(spark, source_dir, "market_prices"))
 
 
 def water_cut_by_well(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Water share of each well's lifetime liquids."""
     return analytics.water_cut_by_well(_wells(spark, source_dir))
 
 
 def gas_oil_ratio_by_formation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Produced gas to oil ratio per formation, m3 of gas per m3 of oil."""
     return analytics.gas_oil_ratio_by_formation(_wells(spark, source_dir))
 
 
 def ngl_yield_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural gas liquids recovered per unit of raw gas at each reporting facility."""
     return analytics.ngl_yield_by_facility(_ngl(spark, source_dir))
 
 
 def unmatched_field_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Field codes on well lines that the lookup does not name, with line and well counts."""
     return analytics.unmatched_field_codes(_ngl(spark, source_dir), read_input(spark, source_dir, "field_codes"))
 
 
 def inactive_wells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wells with no oil or gas in the last ``quiet_months`` months of the reporting period."""
     return analytics.inactive_wells(_ngl(spark, source_dir))
 
 
 def active_wells_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct producing wells per month and formation."""
     return analytics.active_wells_by_month(_ngl(spark, source_dir), _wells(spark, source_dir))
 
 
 def facility_monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Produced volume and daily rate per facility, month and product (bbl/d or mcf/d)."""
     return analytics.facility_monthly_rates(_vol(spark, source_dir))
 
 
 def regional_monthly_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly oil, gas and water per survey region through the geocoded facilities."""
     v = _vol(spark, source_dir)
     return analytics.regional_monthly_production(v, warehouse.build_facilities(v))
 
 
 def operator_monthly_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly production by product group per operator, production lines only."""
     return analytics.operator_monthly_production(_vol(spark, source_dir))
 
 
 def wells_with_facility_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every well with its reporting facility's coordinates and region (NULL when unplaced)."""
     return analytics.wells_with_facility_locations(_wells(spark, source_dir),
                                                    warehouse.build_facilities(_vol(spark, source_dir)))
 
 
 def facility_volume_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts plus production against dispositions, injection and on-site use per facility-month-product."""
     return analytics.facility_volume_balance(_vol(spark, source_dir))
 
 
@@ -111,40 +130,50 @@ def validate_volumetric_rows(spark: SparkSession, source_dir: str, target: str |
 
 
 def validate_ngl_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, unparseable and negative counts for each of the sixteen well measures."""
     return quality.validate_ngl_rows(_ngl(spark, source_dir))
 
 
 def duplicate_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of equal lines (all 19 columns, NULL equal to NULL) with more than one member."""
     return quality.duplicate_report_lines(_vol(spark, source_dir))
 
 
 def late_submissions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per production month: all lines, lines filed more than ``late_after_days`` after the month began."""
     return quality.late_submissions_by_month(_vol(spark, source_dir))
 
 
 def facility_flow_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every facility (reporting or counterpart) with its network's smallest id and size."""
     return network.facility_flow_components(_vol(spark, source_dir))
 
 
 def plant_supply_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each gas plant: facilities delivering to it directly or indirectly, and the longest shortest chain."""
     return network.plant_supply_reach(_vol(spark, source_dir))
 
 
 def well_decline_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hyperbolic (Arps) decline per well: initial rate, initial decline per month and exponent b."""
     return decline.well_decline_curve_fit(_ngl(spark, source_dir))
 
 
 def forecast_well_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oil and gas forecasts for each active well for the next ``horizon`` months."""
     return decline.forecast_well_production(_ngl(spark, source_dir), _wells(spark, source_dir))
 
 
 def operator_monthly_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flared, vented and fuel gas per operator business id and month, from facility-month emissions."""
     return analytics.operator_monthly_emissions(warehouse.build_facility_emissions(_vol(spark, source_dir)))
 
 
 def field_production_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wells and lifetime oil (bbl), gas (mcf) and water (m3) per field display name."""
     return analytics.field_production_summary(_wells(spark, source_dir))
 
 
 def monthly_oil_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly produced oil in barrels valued at the light and heavy benchmarks (USD and CAD)."""
     return analytics.monthly_oil_value(_vol(spark, source_dir), read_input(spark, source_dir, "market_prices"))

@@ -21,34 +21,42 @@ def _scraped(spark, src) -> DataFrame:
 
 
 def filter_relevant_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oil and gas articles: commodity or headline mentions an energy keyword (any case, no word boundaries)."""
     return market.filter_relevant_articles(_silver(spark, source_dir))
 
 
 def normalised_daily_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sentiment per normalised commodity by reported date, each source URL counted once."""
     return market.normalised_daily_sentiment(_silver(spark, source_dir))
 
 
 def rolling_sentiment_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing ``days``-day sums of article, positive and negative counts per commodity."""
     return market.rolling_sentiment_index(market.normalised_daily_sentiment(_silver(spark, source_dir)))
 
 
 def dedupe_articles_by_url(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One article per non-empty source URL: earliest ingested (NULL last), then smallest id, text, reported date."""
     return market.dedupe_articles_by_url(_scraped(spark, source_dir))
 
 
 def ingestion_lag_by_commodity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from publication to ingestion per normalised commodity, with the count over 30 days."""
     return market.ingestion_lag_by_commodity(_silver(spark, source_dir))
 
 
 def mentioned_price_by_commodity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statistics of the first number in the free-text price, per normalised commodity."""
     return market.mentioned_price_by_commodity(_silver(spark, source_dir))
 
 
 def sentiment_direction_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often positive sentiment comes with rising prices (and negative with falling), per commodity."""
     return market.sentiment_direction_agreement(_silver(spark, source_dir))
 
 
 def approx_daily_distinct_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact article count and HyperLogLog++ estimate of distinct non-empty URLs per UTC ingestion day."""
     return market.approx_daily_distinct_urls(_scraped(spark, source_dir))
 
 
