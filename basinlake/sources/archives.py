@@ -6,8 +6,9 @@ the shape of Spark's ``binaryFile`` source.  Unpacking runs on executors with
 CSV member to shared storage under a name derived from the archive and member
 path (so a retried task rewrites the same file), and emits one manifest row per
 member.  Spark's CSV reader then parses the staged files in parallel; files are
-grouped by header line so every value is bound to the column its header
-names, whatever the column order of a given year.
+grouped by header line and line ending, so every value is bound to the column
+its header names, whatever the column order of a given year, and quoted line
+breaks stay exactly as written.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from basinlake.session import ship_package
 
 MANIFEST_SCHEMA = ("path string, mtime_us long, member_path string, member_bytes long, "
-                   "data_lines long, staged_path string, header string")
+                   "data_lines long, staged_path string, header string, line_sep string")
 
 ENCODING = "ISO-8859-1"
 
@@ -59,12 +60,14 @@ def _csv_members(archive: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
                     yield f"{name}/{inner_info.filename}", inner.read(inner_info)
 
 
-def _count_records(data: bytes) -> tuple[str, int]:
-    """Header line and number of CSV records after it (quoted line breaks stay in their record)."""
+def _count_records(data: bytes) -> tuple[str, int, str]:
+    """Header line, number of CSV records after it (quoted line breaks stay in their record) and line ending."""
     reader = csv.reader(io.StringIO(data.decode(ENCODING), newline=""))
     header = next(reader, None)
     lines = sum(1 for row in reader if row)
-    return (",".join(header) if header else ""), lines
+    first_break = data.find(b"\n")
+    line_sep = "\r\n" if first_break > 0 and data[first_break - 1:first_break] == b"\r" else "\n"
+    return (",".join(header) if header else ""), lines, line_sep
 
 
 def _write_once(fs, directory: str, name: str, data: bytes) -> str:
@@ -100,17 +103,17 @@ def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
                 except zipfile.BadZipFile:
                     continue
                 for member_path, data in _csv_members(archive):
-                    header, lines = _count_records(data)
+                    header, lines, line_sep = _count_records(data)
                     staged = _write_once(filesystem, root, _staged_name(path, mtime, member_path), data)
                     uri = staging_dir + "/" + staged.rsplit("/", 1)[1]
-                    rows.append((path, int(mtime), member_path, len(data), lines, uri, header))
+                    rows.append((path, int(mtime), member_path, len(data), lines, uri, header, line_sep))
             yield pd.DataFrame(rows, columns=["path", "mtime_us", "member_path", "member_bytes",
-                                              "data_lines", "staged_path", "header"])
+                                              "data_lines", "staged_path", "header", "line_sep"])
 
     staged = archives.select("path", F.unix_micros("modificationTime").alias("mtime_us"), "content").mapInPandas(
         run, MANIFEST_SCHEMA)
     return staged.select("path", F.timestamp_micros("mtime_us").alias("modification_time"), "member_path",
-                         "member_bytes", "data_lines", "staged_path", "header")
+                         "member_bytes", "data_lines", "staged_path", "header", "line_sep")
 
 
 def latest_copies(archives: DataFrame, name_prefix: str | None = None, month: str | None = None) -> DataFrame:
@@ -136,19 +139,20 @@ def read_staged_reports(spark: SparkSession, manifest: DataFrame, columns: list[
     file, like a directory listing); the records themselves are read by
     executors.  Empty fields become NULL; any other text is kept exactly.
     """
-    files = manifest.select("staged_path", "header", "path").collect()
+    files = manifest.select("staged_path", "header", "line_sep", "path").collect()
     if not files:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "source_path"]))
-    by_header: dict[str, list[str]] = {}
+    by_layout: dict[tuple[str, str], list[str]] = {}
     for f in files:
-        by_header.setdefault(f.header, []).append(f.staged_path)
+        by_layout.setdefault((f.header, f.line_sep), []).append(f.staged_path)
     origin = manifest.select(_basename(F.col("staged_path")).alias("_file"), F.col("path").alias("source_path"))
     if len(files) <= MAX_BROADCAST_FILES:
         origin = F.broadcast(origin)
     parts = []
-    for paths in by_header.values():
+    for (_, line_sep), paths in by_layout.items():
+        # The file's own line ending is given explicitly, so a quoted CRLF inside a value is kept as it is.
         df = (spark.read.option("header", True).option("encoding", ENCODING).option("multiLine", True)
-              .option("inferSchema", False).option("mode", "PERMISSIVE").csv(paths))
+              .option("lineSep", line_sep).option("inferSchema", False).option("mode", "PERMISSIVE").csv(paths))
         df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns],
                        _basename(F.col("_metadata.file_path")).alias("_file"))
         parts.append(df)

@@ -91,3 +91,38 @@ def test_reload_month_is_idempotent(spark, src, scratch_dir):
     assert rows1 == sorted(kept + loaded, key=str)
     second = jobs.reload_production_month(spark, src, month, scratch_dir)
     assert sorted((tuple(r) for r in second.collect()), key=str) == rows1
+
+
+def test_quoted_line_breaks_and_header_order_survive_loading(spark, scratch_dir):
+    import datetime
+    import zipfile as zf
+
+    from basinlake.sources import archives as arc
+    from basinlake.sources.tables import TableStore
+
+    def zipped(members):
+        buf = io.BytesIO()
+        with zf.ZipFile(buf, "w") as z:
+            for name, data in members:
+                z.writestr(name, data)
+        return buf.getvalue()
+
+    # Made-up report files for the test: CRLF with a quoted CRLF, LF-only with reordered columns,
+    # an inner zip, an upper-case .ZIP that must not be opened, and a readme.
+    crlf = 'ProductionMonth,OperatorName,Volume\r\n2025-01,"Two\r\nLines",1\r\n2025-01,Énergie,\r\n'.encode("latin-1")
+    lf = b"Volume,ProductionMonth,Extra\n7.5E3,2025-02,x\n"
+    inner = zipped([("Vol_2025-02.CSV", lf)])
+    rows = [("land/Vol_2025-01.zip", datetime.datetime(2025, 2, 1), zipped([("Vol_2025-01.csv", crlf),
+                                                                            ("readme.txt", b"hi")])),
+            ("land/Vol_2025-02.zip", datetime.datetime(2025, 3, 1), zipped([("Vol_2025-02.zip", inner),
+                                                                            ("old/prev.ZIP", inner)]))]
+    archives = spark.createDataFrame(rows, "path string, modificationTime timestamp, content binary")
+    store = TableStore(spark, scratch_dir)
+    manifest = store.replace(arc.unpack_archives(archives, scratch_dir + "/staging"), "m")
+    assert sorted((r.member_path, r.data_lines) for r in manifest.collect()) == [
+        ("Vol_2025-01.csv", 2), ("Vol_2025-02.zip/Vol_2025-02.CSV", 1)]
+    lines = arc.read_staged_reports(spark, manifest, ["ProductionMonth", "OperatorName", "Volume"])
+    got = sorted((tuple(r) for r in lines.collect()), key=str)
+    assert got == sorted([("2025-01", "Two\r\nLines", "1", "land/Vol_2025-01.zip", None),
+                          ("2025-01", "Énergie", None, "land/Vol_2025-01.zip", None),
+                          ("2025-02", None, "7.5E3", "land/Vol_2025-02.zip", "x")], key=str)
