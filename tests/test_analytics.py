@@ -88,3 +88,21 @@ def test_rank_within_spreads_one_hot_group(spark):
         assert r.n == len(same_group)
     q = {r.g: r for r in exact_percentiles(df, "x", ["g"], {"p50": 0.5}, count_name="n").collect()}
     assert q["cold"].p50 == 1.0 and q["hot"].p50 == 24.5 and q[None].p50 == 7.0
+
+
+def test_quarantine_spreads_a_hot_repeated_line(spark, scratch_dir):
+    from basinlake.plans.quality import quarantine_volumetric_lines, validate_volumetric_rows
+    from basinlake.plans.warehouse import VOLUMETRIC_COLUMNS
+    # Made-up report lines for the test: one line repeated 3000 times across many splits, a clean
+    # line, and a line with a bad volume and no operator.
+    hot = ("2025-01", "ABCD", "Op", "ABBT0000001", "Fac", "BT", "Sub", "01-01-001-01W4", "1", "1", "4", "1", "1",
+           "PROD", "OIL", None, "10", "700", "2025-02-15")
+    clean = hot[:1] + ("WXYZ",) + hot[2:16] + ("5",) + hot[17:]
+    bad = hot[:1] + (None,) + hot[2:16] + ("N/A",) + hot[17:]
+    rows = [hot] * 3000 + [clean, bad]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in VOLUMETRIC_COLUMNS)).repartition(16)
+    q = quarantine_volumetric_lines(df)
+    counts = {r.reason: r.lines for r in validate_volumetric_rows(q).collect()}
+    assert counts["repeated_line"] == 2999
+    assert counts["volume_unparseable"] == 1 and counts["operator_missing"] == 1
+    assert sum(counts.values()) == 2999 + 2
