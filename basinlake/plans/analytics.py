@@ -63,7 +63,7 @@ def emissions_intensity_ranking(volumetrics: DataFrame) -> DataFrame:
         .alias("gas_production_e3m3"),
     ).where(F.col("gas_production_e3m3") > 0)
     per_fac = per_fac.withColumn("intensity", F.col("flare_vent_e3m3") / F.col("gas_production_e3m3"))
-    ranked = rank_within(per_fac, "intensity", ascending=False, method="rank", name="intensity_rank")
+    ranked = rank_within(per_fac, "intensity", ascending=False, name="intensity_rank")
     return ranked.select("facility_id", "flare_vent_e3m3", "gas_production_e3m3", "intensity",
                          F.col("intensity_rank").cast("int").alias("intensity_rank"))
 
@@ -78,7 +78,7 @@ def operator_benchmarking(volumetrics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("facilities"),
         F.coalesce(F.sum("oil"), F.lit(0.0)).alias("oil_m3"),
     ).withColumn("oil_m3_per_facility", F.col("oil_m3") / F.col("facilities"))
-    ranked = rank_within(per_op, "oil_m3_per_facility", method="rank", name="_r", size_name="_n")
+    ranked = rank_within(per_op, "oil_m3_per_facility", name="_r", size_name="_n")
     pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise((F.col("_r") - 1) / (F.col("_n") - 1))
     return ranked.select("operator_baid", "facilities", "oil_m3", "oil_m3_per_facility", pct.alias("percentile"))
 

@@ -79,15 +79,25 @@ def test_approx_formation_percentiles_rank_bound(spark, request, which):
 
 def test_rank_within_spreads_one_hot_group(spark):
     from basinlake.operators.ranking import exact_percentiles, rank_within
-    rows = [("hot", float(i % 50)) for i in range(2000)] + [("cold", 3.0), ("cold", 1.0), ("cold", 1.0), (None, 7.0)]
+    # One hot group, one value shared by a third of all rows, a NULL group and a NULL value.
+    rows = ([("hot", float(i % 50)) for i in range(2000)] + [("hot", 0.0)] * 1100
+            + [("cold", 3.0), ("cold", 1.0), ("cold", 1.0), (None, 7.0), ("cold", None)])
     df = spark.createDataFrame(rows, "g string, x double")
-    ranked = rank_within(df, "x", ["g"], method="rank", name="r", size_name="n", num_partitions=16).collect()
+    ranked = rank_within(df, "x", ["g"], name="r", size_name="n", num_partitions=16).collect()
+    assert len(ranked) == len(rows)
     for r in ranked:
         same_group = [x for g, x in rows if g == r.g]
-        assert r.r == 1 + sum(1 for x in same_group if x < r.x)
+        if r.x is None:
+            assert r.r == 1 + sum(1 for x in same_group if x is not None)
+        else:
+            assert r.r == 1 + sum(1 for x in same_group if x is not None and x < r.x)
         assert r.n == len(same_group)
-    q = {r.g: r for r in exact_percentiles(df, "x", ["g"], {"p50": 0.5}, count_name="n").collect()}
-    assert q["cold"].p50 == 1.0 and q["hot"].p50 == 24.5 and q[None].p50 == 7.0
+    q = {r.g: r for r in exact_percentiles(df, "x", ["g"], {"p50": 0.5, "p90": 0.9}, count_name="n").collect()}
+    hot = sorted(x for g, x in rows if g == "hot")
+    h = (len(hot) - 1) * 0.9
+    want90 = hot[int(h)] + (h - int(h)) * (hot[int(h) + 1] - hot[int(h)])
+    assert q["cold"].p50 == 1.0 and q["cold"].n == 3 and q[None].p50 == 7.0
+    assert q["hot"].p50 == hot[(len(hot) - 1) // 2] and abs(q["hot"].p90 - want90) < 1e-9
 
 
 def test_quarantine_spreads_a_hot_repeated_line(spark, scratch_dir):
