@@ -21,14 +21,28 @@ from basinlake.session import checkpoint_root
 from basinlake.sources.tables import path_exists
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read the Parquet files of table ``name`` in ``source_dir`` as an append-only stream."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read table ``name`` of ``source_dir`` as an append-only stream of its Parquet files.
+
+    A table stored as a folder (``<name>.parquet/part-*``) streams every file
+    landing in it; a single ``<name>.parquet`` file is picked out of the
+    source folder by name.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
 def stream_checkpoint(spark: SparkSession, job: str, source_dir: str) -> str:
