@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.plans import warehouse
 from basinlake.plans.warehouse import NGL_COLUMNS, VOLUMETRIC_COLUMNS
 from basinlake.session import store_root
@@ -52,30 +51,43 @@ def load_ngl_reports(spark: SparkSession, source_dir: str, target: str | None =
                         "NGL_", NGL_COLUMNS, "ngl_volumes")
 
 
+def _plain_path(path: str) -> str:
+    """Local paths compare without their ``file:`` scheme; other schemes are kept."""
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+
+
 def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame, month: str) -> DataFrame:
     """Replace month ``month`` of the stored volumetrics table with the lines of its latest archives.
 
-    The new table is written as a new snapshot and only then made current, so
-    readers never see a partial month.  Lines loaded from an archive keep its
-    path in ``source_path``; a rerun drops both the month's lines and any lines
-    from the same archives before adding the fresh load, so running again (or
-    again after a stop) yields the same table.  Facilities, operators and
-    facility emissions are rebuilt from the new table afterwards.
+    The table is kept as one folder per load month: the month of the archive a
+    line was loaded from, or its own ProductionMonth for lines that were
+    there before.  Reloading month M therefore writes only M's folder (the
+    fresh load, whatever months its lines name), plus the rare other folders
+    that hold lines of month M, which are rewritten without them.  All new
+    folders are written first and then switched in one marker update, so
+    readers never see a partial month, and a rerun (or a rerun after a stop)
+    yields the same table.  Facilities, operators and facility emissions are
+    rebuilt from the new table afterwards.
     """
-    existing = store.read("volumetrics")
-    if "source_path" not in existing.columns:
-        existing = existing.withColumn("source_path", F.lit(None).cast("string"))
     rows = arc.latest_copies(archive_rows, "Vol_", month)
     manifest = stage_archives(rows, store, f"reload_{month}_manifest")
     loaded = arc.read_staged_reports(spark, manifest, VOLUMETRIC_COLUMNS).select(*VOLUMETRIC_COLUMNS, "source_path")
-    paths = rows.select(F.col("path").alias("source_path")).distinct()
-    kept = existing.select(*VOLUMETRIC_COLUMNS, "source_path").where(
-        ~F.coalesce(F.col("ProductionMonth") == month, F.lit(False))
-    ).join(bounded_broadcast(paths), "source_path", "left_anti")
-    table = store.replace(kept.unionByName(loaded), "volumetrics", snapshot_key=f"reload-{month}")
+    existing = store.read("volumetrics")
+    parts = store.parts("volumetrics")
+    # Folders other than M's that hold lines of month M (one value per file, a bounded listing).
+    files = {_plain_path(r[0]) for r in existing.where(F.col("ProductionMonth") == month)
+             .select(F.input_file_name()).distinct().collect()}
+    stray = [v for v, folder in parts.items()
+             if v != month and any(f.startswith(_plain_path(folder) + "/") for f in files)]
+    new_parts = {month: loaded}
+    for value in stray:
+        new_parts[value] = store.read_part("volumetrics", value).where(
+            ~F.coalesce(F.col("ProductionMonth") == month, F.lit(False)))
+    table = store.replace_parts("volumetrics", new_parts, snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_facilities(table), "facilities", snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_operators(table), "operators", snapshot_key=f"reload-{month}")
-    store.replace(warehouse.build_facility_emissions(table), "facility_emissions", snapshot_key=f"reload-{month}")
+    store.replace(warehouse.build_facility_emissions(table), "facility_emissions", snapshot_key=f"reload-{month}",
+                  partition_by=["production_month"])
     return table.select(*VOLUMETRIC_COLUMNS)
 
 
@@ -96,5 +108,8 @@ def reload_production_month(spark: SparkSession, source_dir: str, month: str | N
     store = TableStore(spark, target or store_root(spark, source_dir) + "/monthly-reload")
     archive_rows = read_input(spark, source_dir, "report_archives")
     if not store.exists("volumetrics"):
-        store.replace(read_input(spark, source_dir, "volumetrics"), "volumetrics", snapshot_key="initial")
+        seed = read_input(spark, source_dir, "volumetrics").select(
+            *VOLUMETRIC_COLUMNS, F.lit(None).cast("string").alias("source_path"),
+            F.col("ProductionMonth").alias("load_month"))
+        store.replace_by_part(seed, "volumetrics", "load_month", snapshot_key="initial")
     return reload_month(spark, store, archive_rows, month or latest_archive_month(archive_rows))

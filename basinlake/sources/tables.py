@@ -76,6 +76,11 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
+def _unescape_part(value: str) -> str:
+    from urllib.parse import unquote
+    return unquote(value)
+
+
 class TableStore:
     """A folder of named Parquet tables with snapshot-then-switch replacement."""
 
@@ -93,21 +98,75 @@ class TableStore:
     def location(self, name: str) -> str | None:
         """Folder of the table's current snapshot, or None when it was never written."""
         current = self._current(name)
-        return None if current is None else f"{self.root}/{name}/{current['snapshot']}"
+        if current is None:
+            return None
+        return f"{self.root}/{name}" if "parts" in current else f"{self.root}/{name}/{current['snapshot']}"
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The current snapshot, with the schema it was written with (partition columns keep their type)."""
+        """The current version, with the schema it was written with (partition columns keep their type)."""
         current = self._current(name)
         if current is None:
             raise FileNotFoundError(f"table {name} has not been written under {self.root}")
-        reader = self.spark.read
-        if current.get("schema"):
-            reader = reader.schema(T.StructType.fromJson(json.loads(current["schema"])))
+        schema = T.StructType.fromJson(json.loads(current["schema"])) if current.get("schema") else None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if "parts" in current:
+            folders = [f"{self.root}/{name}/{f}" for f in current["parts"].values()]
+            return reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema)
         return reader.parquet(f"{self.root}/{name}/{current['snapshot']}")
 
+    def parts(self, name: str) -> dict[str, str]:
+        """Part value → folder of a table written with :meth:`replace_by_part`."""
+        current = self._current(name) or {}
+        return {k: f"{self.root}/{name}/{v}" for k, v in current.get("parts", {}).items()}
+
+    def read_part(self, name: str, value: str) -> DataFrame:
+        current = self._current(name)
+        schema = T.StructType.fromJson(json.loads(current["schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{current['parts'][value]}")
+
+    def replace_by_part(self, df: DataFrame, name: str, part_col: str, snapshot_key: str) -> DataFrame:
+        """Write ``df`` as the table's new version with one folder per value of ``part_col``.
+
+        Later, :meth:`replace_parts` can swap single parts without touching the
+        others.  ``part_col`` must hold text values; it is not kept as a column.
+        """
+        folder = f"parts-{snapshot_key}"
+        current = self._current(name) or {}
+        if any(v.startswith(folder + "/") for v in current.get("parts", {}).values()):
+            folder += "-b"
+        path = f"{self.root}/{name}/{folder}"
+        df.hint("rebalance", part_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
+        fs, hpath, jvm = _hadoop_fs(self.spark, path)
+        prefix = f"{part_col}="
+        parts = {}
+        for status in fs.listStatus(hpath):
+            dirname = status.getPath().getName()
+            if status.isDirectory() and dirname.startswith(prefix):
+                value = jvm.org.apache.hadoop.fs.Path.getPathWithoutSchemeAndAuthority(status.getPath()).getName()
+                parts[_unescape_part(value[len(prefix):])] = f"{folder}/{dirname}"
+        marker = {"parts": parts, "schema": df.drop(part_col).schema.json()}
+        _write_text_atomically(self.spark, self._marker(name), json.dumps(marker))
+        return self.read(name)
+
+    def replace_parts(self, name: str, new_parts: dict[str, DataFrame], snapshot_key: str) -> DataFrame:
+        """Write new folders for the given part values and switch all of them in one marker update."""
+        current = self._current(name)
+        schema = T.StructType.fromJson(json.loads(current["schema"]))
+        parts = dict(current["parts"])
+        for value, df in new_parts.items():
+            tag = hashlib.sha1(value.encode()).hexdigest()[:10]
+            folder = f"part-{tag}-{snapshot_key}"
+            if parts.get(value) == folder:
+                folder += "-b"
+            df.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{name}/{folder}")
+            parts[value] = folder
+        marker = {"parts": parts, "schema": current["schema"]}
+        _write_text_atomically(self.spark, self._marker(name), json.dumps(marker))
+        return self.read(name)
+
     def replace(self, df: DataFrame, name: str, snapshot_key: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's new version and switch readers to it.

@@ -126,3 +126,51 @@ def test_quoted_line_breaks_and_header_order_survive_loading(spark, scratch_dir)
     assert got == sorted([("2025-01", "Two\r\nLines", "1", "land/Vol_2025-01.zip", None),
                           ("2025-01", "Énergie", None, "land/Vol_2025-01.zip", None),
                           ("2025-02", None, "7.5E3", "land/Vol_2025-02.zip", "x")], key=str)
+
+
+def test_reload_drops_month_lines_held_in_other_months_folders(spark, scratch_dir):
+    import datetime
+    import zipfile as zf
+
+    from pyspark.sql import functions as F
+
+    from basinlake.sources.tables import TableStore
+
+    def zipped(name, text):
+        buf = io.BytesIO()
+        with zf.ZipFile(buf, "w") as z:
+            z.writestr(name, text.encode("latin-1"))
+        return buf.getvalue()
+
+    # Made-up lines for the test; the February archive also carries one January line.
+    header = ",".join(VOLUMETRIC_COLUMNS) + "\r\n"
+
+    def line(month, vol):
+        vals = {c: "" for c in VOLUMETRIC_COLUMNS}
+        vals.update(ProductionMonth=month, ReportingFacilityID="ABBT0000001", ActivityID="PROD", ProductID="OIL",
+                    Volume=vol)
+        return ",".join(vals[c] for c in VOLUMETRIC_COLUMNS) + "\r\n"
+
+    feb = zipped("Vol_2025-02.csv", header + line("2025-02", "20") + line("2025-01", "99"))
+    jan = zipped("Vol_2025-01.csv", header + line("2025-01", "11"))
+    archives = spark.createDataFrame(
+        [("l/Vol_2025-02.zip", datetime.datetime(2025, 3, 1), feb), ("l/Vol_2025-01.zip", datetime.datetime(2025, 2, 1), jan)],
+        "path string, modificationTime timestamp, content binary")
+    seed_rows = [tuple((m if c == "ProductionMonth" else ("ABBT0000001" if c == "ReportingFacilityID" else
+                  ("PROD" if c == "ActivityID" else ("OIL" if c == "ProductID" else (v if c == "Volume" else None)))))
+                       for c in VOLUMETRIC_COLUMNS) for m, v in (("2025-01", "1"), ("2025-02", "2"), ("2025-03", "3"))]
+    seed = spark.createDataFrame(seed_rows, ", ".join(f"{c} string" for c in VOLUMETRIC_COLUMNS)).select(
+        *VOLUMETRIC_COLUMNS, F.lit(None).cast("string").alias("source_path"), F.col("ProductionMonth").alias("load_month"))
+    store = TableStore(spark, scratch_dir)
+    store.replace_by_part(seed, "volumetrics", "load_month", snapshot_key="initial")
+
+    def months_volumes(df):
+        return sorted((r.ProductionMonth, r.Volume) for r in df.collect())
+
+    feb_done = jobs.reload_month(spark, store, archives, "2025-02")
+    assert months_volumes(feb_done) == [("2025-01", "1"), ("2025-01", "99"), ("2025-02", "20"), ("2025-03", "3")]
+    jan_done = jobs.reload_month(spark, store, archives, "2025-01")
+    assert months_volumes(jan_done) == [("2025-01", "11"), ("2025-02", "20"), ("2025-03", "3")]
+    again = jobs.reload_month(spark, store, archives, "2025-01")
+    assert months_volumes(again) == months_volumes(jan_done)
+    assert sorted(store.parts("volumetrics")) == ["2025-01", "2025-02", "2025-03"]
