@@ -297,7 +297,7 @@ def facility_volume_balance(volumetrics: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB) over the input tables.
+# Equivalent DuckDB statements over the input tables, used by the tests.
 _V = oracle.num("Volume")
 _OIL = oracle.contains_any("ProductID", ("OIL", "CRD"))
 _GAS = oracle.contains_any("ProductID", ("GAS",))

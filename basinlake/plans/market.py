@@ -174,7 +174,7 @@ def build_silver(bronze: DataFrame, backend=None) -> DataFrame:
     return recommend_articles(relevant, backend).select(*SILVER_COLUMNS)
 
 
-# Reference statements (DuckDB) over the input tables.
+# Equivalent DuckDB statements over the input tables, used by the tests.
 def _norm_sql(c: str) -> str:
     return f"nullif(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
 

@@ -1,4 +1,4 @@
-"""Building blocks for the DuckDB reference queries kept beside each plan.
+"""Building blocks for the equivalent DuckDB statements kept beside each plan.
 
 Each plan module keeps a plain SQL statement that computes the same result
 over the input tables registered as views; the tests run both and compare.

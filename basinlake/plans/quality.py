@@ -121,7 +121,7 @@ def late_submissions_by_month(volumetrics: DataFrame, late_after_days: int = 90)
     )
 
 
-# Reference statements (DuckDB) over the input tables.
+# Equivalent DuckDB statements over the input tables, used by the tests.
 _ALL = ", ".join(VOLUMETRIC_COLUMNS)
 _VN = oracle.num("Volume")
 _HN = oracle.num("Hours")

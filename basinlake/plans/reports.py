@@ -111,7 +111,7 @@ GROUP BY OperatorName ORDER BY {name} DESC NULLS LAST, operator_name ASC NULLS F
 """
 
 
-# Reference statements (DuckDB); the well and facility ones read the derived tables as views.
+# Equivalent DuckDB statements over the input tables; derived tables are inlined as CTEs.
 TOP_OIL_PRODUCERS_SQL = _top_producers_sql(oracle.contains_any("ProductID", ("OIL", "CRD")), BBL_PER_M3,
                                            "avg_bbl_per_day")
 TOP_GAS_PRODUCERS_SQL = _top_producers_sql(oracle.contains_any("ProductID", ("GAS",)), MCF_PER_E3M3,

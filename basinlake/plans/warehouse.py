@@ -234,7 +234,7 @@ def join_related(tables: dict[str, DataFrame], left: str, right: str, how: str =
     return lhs.join(rhs, lhs[lkey] == rhs[rkey_renamed], how)
 
 
-# Reference statements (DuckDB) for the builders above.
+# Equivalent DuckDB statements for the builders above, used by the tests.
 BUILD_FACILITIES_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ReportingFacilityID ORDER BY ProductionMonth,

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference statement over the same tables."""
+"""Comparison of a Spark result with an equivalent DuckDB statement over the same tables."""
 
 from __future__ import annotations
 

@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,rel", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql, rel):
+def test_matches_duckdb_statement(spark, request, which, job, sql, rel):
     src = request.getfixturevalue(which)
     assert_same(job(spark, src), duck(src), sql, rel=rel)
 

@@ -18,13 +18,13 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     src = request.getfixturevalue(which)
     assert_same(job(spark, src), duck(src), sql)
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_gold_summary_matches_reference_and_reuses_answers(spark, request, which):
+def test_gold_summary_matches_duckdb_and_reuses_answers(spark, request, which):
     src = request.getfixturevalue(which)
     gold = jobs.build_gold_summary(spark, src)
     assert_same(gold.drop("overall_recommendation"), duck(src), market.DAILY_SUMMARY_SQL)
