@@ -177,3 +177,8 @@ def field_production_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_oil_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly produced oil in barrels valued at the light and heavy benchmarks (USD and CAD)."""
     return analytics.monthly_oil_value(_vol(spark, source_dir), read_input(spark, source_dir, "market_prices"))
+
+
+def operator_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operator business ids reported under more than one name, with the names and line count."""
+    return quality.operator_name_variants(_vol(spark, source_dir))

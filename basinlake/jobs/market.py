@@ -137,3 +137,9 @@ def refresh_market_layers(spark: SparkSession, source_dir: str, target: str | No
     gold = store.replace(gold_summary(silver, store, backend), "gold_market_summary")
     return row_count_table(spark, [("bronze_market_data", bronze_df), ("silver_market_data", silver),
                                    ("gold_market_summary", gold)])
+
+
+def mentioned_vs_benchmark_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly average crude price mentioned in articles next to the light-oil benchmark for that month."""
+    return market.mentioned_vs_benchmark_price(_silver(spark, source_dir),
+                                               read_input(spark, source_dir, "market_prices"))

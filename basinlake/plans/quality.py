@@ -170,3 +170,23 @@ SELECT production_month, count(*) AS lines, count(*) FILTER (WHERE lag > 90) AS
   CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM l GROUP BY production_month
 """
+
+
+def operator_name_variants(volumetrics: DataFrame) -> DataFrame:
+    """Operator business ids reported under more than one name, with the names (sorted) and line count.
+
+    ``collect_set`` de-duplicates names map-side, so even an operator on a large
+    share of the lines only carries its few distinct names through the shuffle.
+    """
+    g = volumetrics.where(F.col("OperatorBAID").isNotNull()).groupBy(
+        F.col("OperatorBAID").alias("operator_baid")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sort_array(F.collect_set("OperatorName")).alias("names"))
+    return g.where(F.size("names") > 1).select("operator_baid", F.size("names").alias("name_count"), "names", "lines")
+
+
+OPERATOR_NAME_VARIANTS_SQL = """
+WITH g AS (SELECT OperatorBAID AS operator_baid, count(*) AS lines,
+             list_sort(list(DISTINCT OperatorName) FILTER (WHERE OperatorName IS NOT NULL)) AS names
+           FROM volumetrics WHERE OperatorBAID IS NOT NULL GROUP BY 1)
+SELECT operator_baid, CAST(len(names) AS INTEGER) AS name_count, names, lines FROM g WHERE len(names) > 1
+"""

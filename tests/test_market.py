@@ -13,6 +13,7 @@ CASES = [
     (jobs.ingestion_lag_by_commodity, market.INGESTION_LAG_BY_COMMODITY_SQL),
     (jobs.mentioned_price_by_commodity, market.MENTIONED_PRICE_BY_COMMODITY_SQL),
     (jobs.sentiment_direction_agreement, market.SENTIMENT_DIRECTION_AGREEMENT_SQL),
+    (jobs.mentioned_vs_benchmark_price, market.MENTIONED_VS_BENCHMARK_PRICE_SQL),
 ]
 
 
