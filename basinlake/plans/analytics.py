@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basinlake.functions.numbers import month_index, parse_number
 from basinlake.functions.products import is_gas, is_oil, is_water, is_condensate
-from basinlake.functions.units import BBL_PER_M3, DAYS_PER_MONTH, MCF_PER_E3M3
+from basinlake.functions.units import BBL_PER_M3, DAYS_PER_MONTH, MCF_PER_E3M3, e3m3_to_mcf, m3_to_bbl, per_day
 from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.operators.ranking import exact_percentiles, rank_within
 from basinlake.plans import oracle
@@ -191,15 +191,16 @@ def unmatched_field_codes(ngl_volumes: DataFrame, field_codes: DataFrame) -> Dat
     )
 
 
-def _producing(ngl_volumes: DataFrame) -> "F.Column":
-    return (parse_number("OilProduction") > 0) | (parse_number("GasProduction") > 0)
+def _producing() -> "F.Column":
+    """A well line with parsed oil or gas above zero (NULL-safe: unparsed counts as not producing)."""
+    return F.coalesce((parse_number("OilProduction") > 0) | (parse_number("GasProduction") > 0), F.lit(False))
 
 
 def inactive_wells(ngl_volumes: DataFrame, quiet_months: int = 3) -> DataFrame:
     """Wells with no oil or gas in the last ``quiet_months`` months of the reporting period."""
     last_month = ngl_volumes.select(F.max("ProductionMonth")).scalar()
     per_well = ngl_volumes.where(F.col("WellID").isNotNull()).groupBy(F.col("WellID").alias("well_id")).agg(
-        F.max(F.when(_producing(ngl_volumes) == F.lit(True), F.col("ProductionMonth"))).alias("last_producing_month"),
+        F.max(F.when(_producing(), F.col("ProductionMonth"))).alias("last_producing_month"),
         F.max("OperatorBAID").alias("operator_baid"),
     )
     cutoff = month_index(last_month) - (quiet_months - 1)
@@ -210,7 +211,7 @@ def inactive_wells(ngl_volumes: DataFrame, quiet_months: int = 3) -> DataFrame:
 
 def active_wells_by_month(ngl_volumes: DataFrame, wells: DataFrame) -> DataFrame:
     """Distinct producing wells per month and formation."""
-    producing = ngl_volumes.where(F.col("WellID").isNotNull() & (_producing(ngl_volumes) == F.lit(True))).select(
+    producing = ngl_volumes.where(F.col("WellID").isNotNull() & _producing()).select(
         F.col("WellID").alias("well_id"), F.col("ProductionMonth").alias("production_month")
     ).distinct()
     return producing.join(wells.select("well_id", "formation"), "well_id").groupBy(
@@ -227,8 +228,8 @@ def facility_monthly_rates(volumetrics: DataFrame) -> DataFrame:
     gas = F.coalesce(is_gas(F.col("product_id")), F.lit(False))
     return g.select(
         "facility_id", "production_month", "product_id", "volume",
-        F.when(gas, F.col("volume") * MCF_PER_E3M3 / DAYS_PER_MONTH)
-        .otherwise(F.col("volume") * BBL_PER_M3 / DAYS_PER_MONTH).alias("daily_rate"),
+        F.when(gas, per_day(e3m3_to_mcf(F.col("volume")))).otherwise(per_day(m3_to_bbl(F.col("volume"))))
+        .alias("daily_rate"),
         F.when(gas, F.lit("mcf/d")).otherwise(F.lit("bbl/d")).alias("rate_unit"),
     )
 
@@ -476,8 +477,8 @@ def field_production_summary(wells: DataFrame) -> DataFrame:
     """Wells and lifetime oil (bbl), gas (mcf) and water (m3) per field display name."""
     return wells.groupBy("field_display_name").agg(
         F.count(F.lit(1)).alias("wells"),
-        F.round(F.sum("total_oil_m3") * F.lit(BBL_PER_M3), 0).alias("total_oil_bbl"),
-        F.round(F.sum("total_gas_e3m3") * F.lit(MCF_PER_E3M3), 0).alias("total_gas_mcf"),
+        F.round(m3_to_bbl(F.sum("total_oil_m3")), 0).alias("total_oil_bbl"),
+        F.round(e3m3_to_mcf(F.sum("total_gas_e3m3")), 0).alias("total_gas_mcf"),
         F.sum("total_water_m3").alias("total_water_m3"),
     )
 

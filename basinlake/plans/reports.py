@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basinlake.functions.numbers import parse_decimal, parse_number
 from basinlake.functions.products import is_gas, is_oil
-from basinlake.functions.units import BBL_PER_M3, DAYS_PER_MONTH, MCF_PER_E3M3
+from basinlake.functions.units import BBL_PER_M3, DAYS_PER_MONTH, MCF_PER_E3M3, e3m3_to_mcf, m3_to_bbl
 from basinlake.plans import oracle
 from basinlake.plans.warehouse import BUILD_FACILITIES_SQL, BUILD_FACILITY_EMISSIONS_SQL, BUILD_WELLS_SQL
 
@@ -54,8 +54,8 @@ def wells_by_formation(wells: DataFrame) -> DataFrame:
     return (
         wells.groupBy("formation").agg(
             F.count(F.lit(1)).alias("wells"),
-            F.round(F.sum("total_oil_m3") * F.lit(BBL_PER_M3), 0).alias("total_oil_bbl"),
-            F.round(F.sum("total_gas_e3m3") * F.lit(MCF_PER_E3M3), 0).alias("total_gas_mcf"),
+            F.round(m3_to_bbl(F.sum("total_oil_m3")), 0).alias("total_oil_bbl"),
+            F.round(e3m3_to_mcf(F.sum("total_gas_e3m3")), 0).alias("total_gas_mcf"),
         )
         .orderBy(F.col("wells").desc(), F.col("formation").asc())
     )

@@ -14,7 +14,6 @@ import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.session import checkpoint_root

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from basinlake.jobs import analytics as jobs
 from basinlake.plans import analytics, quality

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from basinlake.functions.enrich import ModelBackend
 from basinlake.jobs import analytics, market, production
