@@ -70,6 +70,15 @@ def _count_records(data: bytes) -> tuple[str, int, str]:
     return (",".join(header) if header else ""), lines, line_sep
 
 
+def _as_uri(path: str) -> str:
+    """A URI pyarrow understands: ``file:/x`` and plain paths become ``file:///x``; other schemes stay."""
+    if path.startswith("file:"):
+        return "file:///" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path)
+
+
 def _write_once(fs, directory: str, name: str, data: bytes) -> str:
     """Write ``data`` as ``directory/name`` via a temporary file and a rename."""
     target = f"{directory}/{name}"
@@ -92,8 +101,7 @@ def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
     staging_dir = staging_dir.rstrip("/")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = pafs.FileSystem.from_uri(staging_dir if "://" in staging_dir
-                                                    else "file://" + os.path.abspath(staging_dir))
+        filesystem, root = pafs.FileSystem.from_uri(_as_uri(staging_dir))
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             rows = []
