@@ -68,6 +68,16 @@ def upsert_by_key(changed: DataFrame, table_path: str, keys: list[str], partitio
     never read and overwritten by the same job.  Replaying the same changes
     gives the same table.
     """
+    spark = changed.sparkSession
+    # The changed rows feed a size check, a join and a union; keep them so the batch runs once.
+    changed = changed.persist()
+    try:
+        _upsert(changed, table_path, keys, partition_col, staging_path)
+    finally:
+        changed.unpersist()
+
+
+def _upsert(changed: DataFrame, table_path: str, keys: list[str], partition_col: str, staging_path: str) -> None:
     spark = changed.sparkSession
     if path_exists(spark, table_path):
         current = spark.read.parquet(table_path)
