@@ -26,7 +26,7 @@ def available_jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"]:
+            if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"]:
                 jobs[name] = fn
     return jobs
 
