@@ -33,21 +33,27 @@ def parse_text_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze.parse_text_articles(_items(spark, source_dir)).drop("requested_at")
 
 
-def bronze_articles(responses: DataFrame, existing: DataFrame, store: TableStore) -> DataFrame:
-    """Screen (quarantining rejects), parse both payload kinds, and union with the existing articles."""
-    parsed = bronze.parse_responses(responses)
-    store.replace(bronze.quarantined_responses(parsed), "search_response_quarantine")
-    items = bronze.content_items(parsed)
-    fetched = bronze.fetched_articles(bronze.parse_json_hits(items), bronze.parse_text_articles(items))
-    return bronze.union_articles(existing, fetched)
+def store_bronze_articles(responses: DataFrame, existing: DataFrame, store: TableStore) -> DataFrame:
+    """Screen (quarantining rejects), parse both payload kinds, union with the existing articles, and store.
+
+    The parsed responses feed two writes (quarantine and articles), so they are
+    kept for the duration of this step and parsed only once.
+    """
+    parsed = bronze.parse_responses(responses).persist()
+    try:
+        store.replace(bronze.quarantined_responses(parsed), "search_response_quarantine")
+        items = bronze.content_items(parsed)
+        fetched = bronze.fetched_articles(bronze.parse_json_hits(items), bronze.parse_text_articles(items))
+        return store.replace(bronze.union_articles(existing, fetched), "bronze_market_data")
+    finally:
+        parsed.unpersist()
 
 
 def build_bronze_articles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the bronze article table: scraped articles plus every fetched hit and text article."""
     store = TableStore(spark, target or store_root(spark, source_dir))
-    out = bronze_articles(read_input(spark, source_dir, "search_responses"),
-                          read_input(spark, source_dir, "scraped_articles"), store)
-    return store.replace(out, "bronze_market_data")
+    return store_bronze_articles(read_input(spark, source_dir, "search_responses"),
+                                 read_input(spark, source_dir, "scraped_articles"), store)
 
 
 def fetch_search_results(spark: SparkSession, source_dir: str) -> DataFrame:

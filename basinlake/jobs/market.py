@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinlake.functions.enrich import RuleBackend
+from basinlake.jobs.bronze import store_bronze_articles
 from basinlake.operators.answers import input_digest, with_cached_answers
 from basinlake.plans import market
 from basinlake.session import store_root
@@ -114,10 +115,9 @@ def import_market_snapshots(spark: SparkSession, source_dir: str, target: str |
 def build_silver_articles(spark: SparkSession, source_dir: str, target: str | None = None,
                           backend=None) -> DataFrame:
     """Bronze articles (fetched and scraped) → extracted fields → oil and gas only → recommendation."""
-    from basinlake.jobs.bronze import bronze_articles
-
     store = TableStore(spark, target or store_root(spark, source_dir))
-    bronze_df = bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir), store)
+    bronze_df = store_bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir),
+                                      store)
     return store.replace(market.build_silver(bronze_df, backend), "silver_market_data")
 
 
@@ -127,12 +127,9 @@ def refresh_market_layers(spark: SparkSession, source_dir: str, target: str | No
 
     Returns the row count of each refreshed layer.
     """
-    from basinlake.jobs.bronze import bronze_articles
-
     store = TableStore(spark, target or store_root(spark, source_dir))
-    bronze_df = store.replace(
-        bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir), store),
-        "bronze_market_data")
+    bronze_df = store_bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir),
+                                      store)
     silver = store.replace(market.build_silver(bronze_df, backend), "silver_market_data")
     gold = store.replace(gold_summary(silver, store, backend), "gold_market_summary")
     return row_count_table(spark, [("bronze_market_data", bronze_df), ("silver_market_data", silver),
