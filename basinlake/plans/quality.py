@@ -2,13 +2,13 @@
 
 Rules become boolean columns evaluated in one scan and summed by partial
 aggregates.  Duplicate detection groups on the full line; because one line
-may be repeated across a large share of the table, copies are first counted
-per input split and expanded again split by split, never in a single task.
+may be repeated across a large share of the table, its copies are expanded
+again in chunks spread over many tasks, never in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinlake.functions.numbers import is_blank, parse_number
@@ -42,30 +42,36 @@ def _line_rules() -> dict:
     }
 
 
-def quarantine_volumetric_lines(volumetrics: DataFrame) -> DataFrame:
+def quarantine_volumetric_lines(volumetrics: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
     """Every failing line with the list of rules it fails.
 
-    Equal lines are collapsed per input split first (a partial aggregate keyed
-    by the line and the split it came from), so even a line repeated across a
-    third of the table is reduced in many tasks.  The first copy of a line is
-    the one in its lowest split; a window over a line's per-split rows (one
-    row per split, so small) finds that split.  The copies are then expanded
-    again split by split after repartitioning on the split, so no task emits
-    more copies than its input split held.  The rules are evaluated once per
-    distinct line, and copies after the first are marked ``repeated_line``.
+    Equal lines are collapsed to one row with a copy count (a partial
+    aggregate, so even a line repeated across a large share of the table is
+    reduced in every task), and the rules run once per distinct line.  Copies
+    are indistinguishable, so one of them is the first and the rest are marked
+    ``repeated_line``.  Lines with up to ``copies_per_task`` copies are expanded
+    where they are; a line with more is cut into chunks of that many copies,
+    the chunks are spread over tasks, and each task expands its own chunks.
     """
     spark = volumetrics.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_split = volumetrics.withColumn("_split", F.spark_partition_id()).groupBy(*VOLUMETRIC_COLUMNS, "_split").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    first_split = F.min("_split").over(Window.partitionBy(*VOLUMETRIC_COLUMNS))
-    per_split = per_split.withColumn("_is_first", F.col("_split") == first_split).repartition(n, "_split")
+    counted = volumetrics.groupBy(*VOLUMETRIC_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     rules = _line_rules()
     base = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in rules.items()]), lambda x: x.isNotNull())
-    expanded = per_split.select(*VOLUMETRIC_COLUMNS, "_is_first", base.alias("_base"),
-                                F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    repeated = ~(F.col("_is_first") & (F.col("_copy") == 1))
-    reasons = F.when(repeated, F.array_append(F.col("_base"), F.lit("repeated_line"))).otherwise(F.col("_base"))
+    counted = counted.select(*VOLUMETRIC_COLUMNS, "_copies", base.alias("_base"))
+    few = counted.where(F.col("_copies") <= copies_per_task).select(
+        *VOLUMETRIC_COLUMNS, "_base", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    chunks = counted.where(F.col("_copies") > copies_per_task).select(
+        *VOLUMETRIC_COLUMNS, "_base", "_copies",
+        F.explode(F.sequence(F.lit(0), F.ceil(F.col("_copies") / copies_per_task).cast("int") - 1)).alias("_chunk"))
+    chunks = chunks.repartition(n, "_chunk", F.xxhash64(*VOLUMETRIC_COLUMNS))
+    first = F.col("_chunk") * copies_per_task + 1
+    many = chunks.select(
+        *VOLUMETRIC_COLUMNS, "_base",
+        F.explode(F.sequence(first, F.least(first + copies_per_task - 1, F.col("_copies")))).alias("_copy"))
+    expanded = few.unionByName(many)
+    reasons = F.when(F.col("_copy") > 1, F.array_append(F.col("_base"), F.lit("repeated_line"))).otherwise(
+        F.col("_base"))
     return expanded.select(*VOLUMETRIC_COLUMNS, reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 

@@ -111,8 +111,9 @@ def test_quarantine_spreads_a_hot_repeated_line(spark, scratch_dir):
     bad = hot[:1] + (None,) + hot[2:16] + ("N/A",) + hot[17:]
     rows = [hot] * 3000 + [clean, bad]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in VOLUMETRIC_COLUMNS)).repartition(16)
-    q = quarantine_volumetric_lines(df)
+    q = quarantine_volumetric_lines(df, copies_per_task=400)
     counts = {r.reason: r.lines for r in validate_volumetric_rows(q).collect()}
+    assert q.count() == 2999 + 1
     assert counts["repeated_line"] == 2999
     assert counts["volume_unparseable"] == 1 and counts["operator_missing"] == 1
     assert sum(counts.values()) == 2999 + 2
