@@ -16,11 +16,17 @@ def _items(spark, src) -> DataFrame:
 
 
 def screen_search_responses(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Screen every response; rejected ones are kept with their reason in a quarantine table."""
+    """Screen every response; rejected ones are kept with their reason in a quarantine table.
+
+    The verdicts are stored beside the quarantine, so each response is parsed once for both writes.
+    """
     store = TableStore(spark, target or store_root(spark, source_dir))
-    parsed = bronze.parse_responses(read_input(spark, source_dir, "search_responses"))
-    store.replace(bronze.quarantined_responses(parsed), "search_response_quarantine")
-    return bronze.screen_search_responses(parsed)
+    parsed = bronze.parse_responses(read_input(spark, source_dir, "search_responses")).persist()
+    try:
+        store.replace(bronze.quarantined_responses(parsed), "search_response_quarantine")
+        return store.replace(bronze.screen_search_responses(parsed), "search_response_screening")
+    finally:
+        parsed.unpersist()
 
 
 def parse_json_hits(spark: SparkSession, source_dir: str) -> DataFrame:

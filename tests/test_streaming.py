@@ -90,3 +90,24 @@ def test_volumetric_report_stream_equals_batch_load(spark, src, scratch_dir):
         return tuple("" if v is None else str(v) for v in r)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(
         map(tuple, batch.select(*warehouse.VOLUMETRIC_COLUMNS, "source_path").collect()), key=key)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (warehouse_streams.stream_facility_emissions, warehouse.BUILD_FACILITY_EMISSIONS_SQL),
+    (market_streams.stream_daily_sentiment, market.DAILY_SUMMARY_SQL),
+])
+def test_registered_streams_resume_without_double_counting(spark, sf_small, job, sql):
+    first = job(spark, sf_small)
+    assert_same(first, duck(sf_small), sql)
+    again = job(spark, sf_small)
+    assert_same(again, duck(sf_small), sql)
+
+
+def test_registered_archive_and_bronze_streams_resume(spark, sf_small):
+    lines = warehouse_streams.stream_volumetric_reports(spark, sf_small)
+    n_lines = lines.count()
+    assert warehouse_streams.stream_volumetric_reports(spark, sf_small).count() == n_lines
+    bronze_rows = market_streams.stream_bronze_ingest(spark, sf_small)
+    ids = [r.id for r in bronze_rows.collect()]
+    again = [r.id for r in market_streams.stream_bronze_ingest(spark, sf_small).collect()]
+    assert sorted(ids) == sorted(again) and len(set(ids)) == len(ids)
