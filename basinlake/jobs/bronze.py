@@ -62,12 +62,14 @@ def build_bronze_articles(spark: SparkSession, source_dir: str, target: str | No
                                  read_input(spark, source_dir, "scraped_articles"), store)
 
 
-def fetch_search_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Re-send every distinct query of the stored search log with the configured client.
+def fetch_search_results(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Re-send every distinct query of the stored search log with the configured client and store the responses.
 
     The client comes from ``basinlake.search.client``; without one each
-    request is recorded as failed with the reason.
+    request is recorded as failed with the reason.  Responses are stored before
+    anything reads them, because a retried task would send its searches again.
     """
+    store = TableStore(spark, target or store_root(spark, source_dir))
     queries = read_input(spark, source_dir, "search_responses").select("query").distinct()
     out = search.fetch_search_results(queries, search.client_factory_from_conf(spark))
-    return out.withColumn("response_id", F.xxhash64("query", "requested_at"))
+    return store.replace(out.withColumn("response_id", F.xxhash64("query", "requested_at")), "fetched_search_responses")
