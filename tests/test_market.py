@@ -101,3 +101,36 @@ def test_silver_keeps_relevant_articles_and_refresh_counts_layers(spark, sf_smal
     gold = spark.read.parquet(scratch_dir + "/gold_market_summary/" + open(
         scratch_dir + "/gold_market_summary/_current").read().split('"')[3])
     assert gold.agg(F.sum("article_count")).first()[0] == len(rows)
+
+
+def test_model_backend_drives_silver_extraction_and_filter(spark):
+    import json as _json
+
+    from basinlake.functions.enrich import ModelBackend
+
+    def factory():
+        # A made-up model for the test: it reads the commodity from the article's first word.
+        def answer(prompts):
+            out = []
+            for p in prompts:
+                if p.startswith("Read the news article"):
+                    first = p.split("\n\n", 1)[1].split()[0].lower()
+                    out.append(_json.dumps({"headline": first.title() + " news", "commodity": first, "price": "$70",
+                                            "currency": "USD", "price_direction": "up", "sentiment": "positive",
+                                            "summary": "s"}))
+                else:
+                    out.append("Buy.")
+            return out
+        return answer
+
+    # Made-up bronze rows for the test.
+    bronze_rows = spark.createDataFrame(
+        [("1", "Crude prices rise", "u1"), ("2", "Copper slides", "u2"), ("3", None, "u3")],
+        "id string, text_data string, source_url string").selectExpr(
+        "id", "cast(null as timestamp) as creation_date", "text_data", "source_url",
+        "cast(null as timestamp) as reported_date")
+    silver = market.build_silver(bronze_rows, ModelBackend(factory))
+    rows = {r.id: r for r in silver.collect()}
+    assert set(rows) == {"1"}
+    assert rows["1"].commodity == "crude" and rows["1"].recommendation == "Buy."
+    assert silver.columns == market.SILVER_COLUMNS
