@@ -43,6 +43,7 @@ def base_longitude(meridian: Column) -> Column:
 
 def dls_longitude(township: Column, rng: Column, meridian: Column) -> Column:
     """Longitude, DOUBLE: meridian base plus range offset shrunk by cos(latitude of the row)."""
+    # A range is 9.656 km (six miles) wide; a degree of longitude is 111.32 km times cos(latitude).
     row_lat = (F.lit(49.0) + (township.cast("double") - 0.5) * 0.08674)
     offset = (rng.cast("double") - 0.5) * 9.656 / (F.lit(111.32) * F.cos(F.radians(row_lat)))
     return F.round(-(base_longitude(meridian) + offset), 6)
