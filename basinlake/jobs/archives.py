@@ -86,11 +86,40 @@ def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame
     table = store.replace_parts("volumetrics", new_parts, snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_facilities(table), "facilities", snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_operators(table), "operators", snapshot_key=f"reload-{month}")
-    store.replace(warehouse.build_facility_emissions(table), "facility_emissions", snapshot_key=f"reload-{month}",
-                  partition_by=["production_month"])
+    refresh_emissions(store, table, month, loaded)
     return table.select(*VOLUMETRIC_COLUMNS)
 
 
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def refresh_emissions(store: TableStore, table: DataFrame, month: str, loaded: DataFrame) -> None:
+    """Recompute facility-month emissions only for the months a reload can change.
+
+    Those are month M and the months named by the freshly loaded lines; their
+    emission rows are rebuilt from the new table and their folders swapped,
+    while every other month's folder is kept.  The first time, the whole
+    table is written with one folder per month.
+    """
+    if not store.parts("facility_emissions"):
+        full = warehouse.build_facility_emissions(table)
+        store.replace_by_part(full.withColumn("_month_part", F.col("production_month")), "facility_emissions",
+                              "_month_part", snapshot_key=f"reload-{month}")
+        return
+    named = {r[0] for r in loaded.select("ProductionMonth").distinct().collect()}
+    affected = {month} | named
+    months = [m for m in affected if m is not None]
+    lines = table.where(F.col("ProductionMonth").isin(*months) | (F.col("ProductionMonth").isNull()
+                                                                    if None in affected else F.lit(False)))
+    rebuilt = warehouse.build_facility_emissions(lines)
+    parts = {}
+    for m in affected:
+        key = NULL_PART if m is None else m
+        parts[key] = rebuilt.where(F.col("production_month").isNull() if m is None else
+                                   F.col("production_month") == m)
+    store.replace_parts("facility_emissions", parts, snapshot_key=f"reload-{month}")
+
+
 def latest_archive_month(archive_rows: DataFrame) -> str:
     """Month of the newest Vol_ archive name (one value)."""
     name = F.element_at(F.split("path", "/"), -1)

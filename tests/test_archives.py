@@ -174,3 +174,7 @@ def test_reload_drops_month_lines_held_in_other_months_folders(spark, scratch_di
     again = jobs.reload_month(spark, store, archives, "2025-01")
     assert months_volumes(again) == months_volumes(jan_done)
     assert sorted(store.parts("volumetrics")) == ["2025-01", "2025-02", "2025-03"]
+    from basinlake.plans import warehouse
+    stored = sorted(map(tuple, store.read("facility_emissions").select(*warehouse.build_facility_emissions(
+        again).columns).collect()), key=str)
+    assert stored == sorted(map(tuple, warehouse.build_facility_emissions(store.read("volumetrics")).collect()), key=str)
