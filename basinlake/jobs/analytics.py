@@ -182,3 +182,14 @@ def monthly_oil_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def operator_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Operator business ids reported under more than one name, with the names and line count."""
     return quality.operator_name_variants(_vol(spark, source_dir))
+
+
+def facility_operator_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run of consecutive reported months in which one operator held a facility."""
+    return analytics.facility_operator_spans(_vol(spark, source_dir))
+
+
+def regional_monthly_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flared, vented and fuel gas per survey region and month, through the geocoded facilities."""
+    v = _vol(spark, source_dir)
+    return analytics.regional_monthly_emissions(warehouse.build_facility_emissions(v), warehouse.build_facilities(v))

@@ -29,30 +29,59 @@ def _vol() -> "F.Column":
     return parse_number("Volume")
 
 
-def facility_operator_changes(volumetrics: DataFrame) -> DataFrame:
-    """Months in which a facility's majority operator differs from its previous reported month."""
+def monthly_majority_operator(volumetrics: DataFrame) -> DataFrame:
+    """Per (facility, month): the BAID on most of its lines (ties to the smallest), over lines with a BAID."""
     counts = (
         volumetrics.where(F.col("OperatorBAID").isNotNull())
         .groupBy("ReportingFacilityID", "ProductionMonth", "OperatorBAID")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Majority operator per facility-month: most lines first, then the smallest BAID.
-    monthly = counts.groupBy("ReportingFacilityID", "ProductionMonth").agg(
+    return counts.groupBy("ReportingFacilityID", "ProductionMonth").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("OperatorBAID").alias("baid"))).alias("pick")
     ).select(
         F.col("ReportingFacilityID").alias("facility_id"),
         F.col("ProductionMonth").alias("production_month"),
         F.col("pick.baid").alias("operator_baid"),
     )
+
+
+def facility_operator_changes(volumetrics: DataFrame) -> DataFrame:
+    """Months in which a facility's majority operator differs from its previous reported month."""
     w = Window.partitionBy("facility_id").orderBy("production_month")
     return (
-        monthly.withColumn("previous_operator_baid", F.lag("operator_baid").over(w))
+        monthly_majority_operator(volumetrics).withColumn("previous_operator_baid", F.lag("operator_baid").over(w))
         .where(F.col("previous_operator_baid").isNotNull()
                & (F.col("previous_operator_baid") != F.col("operator_baid")))
         .select("facility_id", "production_month", "previous_operator_baid", "operator_baid")
     )
 
 
+def facility_operator_spans(volumetrics: DataFrame) -> DataFrame:
+    """Each run of consecutive reported months in which one operator held a facility.
+
+    A facility's window holds one row per reported month, so it stays small.
+    """
+    w = Window.partitionBy("facility_id").orderBy("production_month")
+    monthly = monthly_majority_operator(volumetrics)
+    changed = F.coalesce(F.lag("operator_baid").over(w) != F.col("operator_baid"), F.lit(True))
+    spans = monthly.withColumn("_new", changed.cast("int")).withColumn("_span", F.sum("_new").over(w))
+    return spans.groupBy("facility_id", "_span", "operator_baid").agg(
+        F.min("production_month").alias("first_month"), F.max("production_month").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+    ).select("facility_id", "operator_baid", "first_month", "last_month", "months")
+
+
+def regional_monthly_emissions(emissions: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Flared, vented and fuel gas per survey region and month, through the geocoded facilities."""
+    joined = emissions.join(facilities.select("facility_id", "region"), "facility_id")
+    return joined.groupBy("region", "production_month").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.sum("flare_volume").alias("flare_e3m3"),
+        F.sum("vent_volume").alias("vent_e3m3"),
+        F.sum("fuel_volume").alias("fuel_e3m3"),
+    )
+
+
 def emissions_intensity_ranking(volumetrics: DataFrame) -> DataFrame:
     """Facilities ranked by (flare + vent) / produced gas over the whole period, highest first."""
     v = volumetrics.where(F.col("ActivityID").isin("FLARE", "VENT", "PROD"))
@@ -525,3 +554,20 @@ SELECT o.m AS production_month, o.oil_m3, o.oil_m3 * {BBL_PER_M3} AS oil_bbl,
   o.oil_m3 * {BBL_PER_M3} * CAST(p.wcs_usd_bbl AS DOUBLE) * CAST(p.exchange_rate_usd_cad AS DOUBLE) AS value_wcs_cad
 FROM o JOIN market_prices p ON p.price_month = o.m WHERE o.oil_m3 IS NOT NULL
 """
+
+FACILITY_OPERATOR_SPANS_SQL = """
+WITH c AS (SELECT ReportingFacilityID f, ProductionMonth m, OperatorBAID b, count(*) n
+           FROM volumetrics WHERE OperatorBAID IS NOT NULL GROUP BY 1, 2, 3),
+op AS (SELECT f, m, b FROM (SELECT *, row_number() OVER (PARTITION BY f, m ORDER BY n DESC, b) rn FROM c) WHERE rn = 1),
+l AS (SELECT *, CASE WHEN lag(b) OVER (PARTITION BY f ORDER BY m) = b THEN 0 ELSE 1 END AS new_span FROM op),
+s AS (SELECT *, sum(new_span) OVER (PARTITION BY f ORDER BY m) AS span FROM l)
+SELECT f AS facility_id, b AS operator_baid, min(m) AS first_month, max(m) AS last_month, count(*) AS months
+FROM s GROUP BY f, span, b
+"""
+
+REGIONAL_MONTHLY_EMISSIONS_SQL = f"""
+WITH em AS ({BUILD_FACILITY_EMISSIONS_SQL}), fac AS ({BUILD_FACILITIES_SQL})
+SELECT f.region, e.production_month, count(*) AS facilities, sum(e.flare_volume) AS flare_e3m3,
+  sum(e.vent_volume) AS vent_e3m3, sum(e.fuel_volume) AS fuel_e3m3
+FROM em e JOIN fac f ON f.facility_id = e.facility_id GROUP BY 1, 2
+"""

@@ -32,6 +32,8 @@ CASES = [
     (jobs.field_production_summary, analytics.FIELD_PRODUCTION_SUMMARY_SQL, 1e-9),
     (jobs.monthly_oil_value, analytics.MONTHLY_OIL_VALUE_SQL, 1e-9),
     (jobs.operator_name_variants, quality.OPERATOR_NAME_VARIANTS_SQL, 1e-9),
+    (jobs.facility_operator_spans, analytics.FACILITY_OPERATOR_SPANS_SQL, 1e-9),
+    (jobs.regional_monthly_emissions, analytics.REGIONAL_MONTHLY_EMISSIONS_SQL, 1e-9),
 ]
 
 
