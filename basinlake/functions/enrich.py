@@ -46,8 +46,6 @@ POSITIVE_WORDS = ("strong", "growth", "gain", "gains", "rise", "rally", "surge",
 NEGATIVE_WORDS = ("weak", "glut", "slump", "fall", "drop", "decline", "cut", "cuts", "concern", "concerns", "fear",
                   "fears", "risk", "oversupply", "bearish", "lower", "loss", "losses", "disruption", "recession")
 
-SUMMARY_LENGTH = 200
-
 
 def _word_alternation(words) -> str:
     return r"(?i)\b(" + "|".join(words) + r")\b"
@@ -62,7 +60,7 @@ class RuleBackend:
         body = F.regexp_replace(text, r"\r\n?", "\n")
         headline = F.nullif(F.trim(F.regexp_extract(body, r"^\s*([^\n]*)", 1)), F.lit(""))
         second = F.nullif(F.trim(F.regexp_extract(body, r"\n\s*\n\s*([^\n]+)", 1)), F.lit(""))
-        summary = F.substring(F.coalesce(second, headline), 1, SUMMARY_LENGTH)
+        summary = F.coalesce(second, headline)
         commodity = F.nullif(F.lower(F.regexp_extract(body, r"(?i)\b(" + "|".join(COMMODITY_TERMS) + r")\b", 1)),
                              F.lit(""))
         money = r"(\$|USD|CAD)\s?([0-9][0-9,]*(?:\.[0-9]+)?)"

@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node connected to it.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b`` (direction
@@ -54,22 +54,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     e = _checkpoint(e)
     count = e.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = _checkpoint(_small_star(_large_star(e)))
         nxt_count = nxt.count()
         if nxt_count == count and nxt.join(e, ["a", "b"], "left_anti").isEmpty():
             e = nxt
             break
         e, count = nxt, nxt_count
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge joins a node to its component's smallest node.
     labels = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
 
 
-def upstream_reach(targets: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def upstream_reach(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """For each target, every node with a directed path to it and the fewest hops on such a path.
 
     ``targets`` has a ``target`` column; ``edges`` has ``src`` and ``dst``.
@@ -83,7 +81,7 @@ def upstream_reach(targets: DataFrame, edges: DataFrame, max_rounds: int = 10_00
     start = targets.select("target", F.col("target").alias("node"), F.lit(0).alias("hops")).distinct()
     reached = _checkpoint(start)
     frontier = reached
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e, frontier["node"] == e["dst"]).select(
             "target", F.col("src").alias("node"), (F.col("hops") + 1).alias("hops"))
         step = step.groupBy("target", "node").agg(F.min("hops").alias("hops"))
@@ -92,6 +90,4 @@ def upstream_reach(targets: DataFrame, edges: DataFrame, max_rounds: int = 10_00
             break
         reached = _checkpoint(reached.unionByName(fresh))
         frontier = fresh
-    else:
-        raise RuntimeError(f"upstream search did not finish in {max_rounds} rounds")
     return reached.where(F.col("node") != F.col("target"))

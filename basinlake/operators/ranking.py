@@ -65,6 +65,9 @@ def rank_within(df: DataFrame, order_col: str, group_cols: list[str] | tuple[str
     distinct values are joined back to the rows on (group, value).
     """
     groups = list(group_cols)
+    # Stored once: a value computed anew may differ in its last digit and miss its own rank.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     pos = value_positions(df, order_col, groups, ascending, num_partitions)
     ranked = pos.select(*groups, order_col, (F.col("_before") + 1).alias(name),
                         *([F.col("_n").alias(size_name)] if size_name else []))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinlake.functions.text import strip_ws
 from basinlake.plans.market import BRONZE_COLUMNS
 
 SCREEN_REASONS = ["fetch_failed", "malformed", "error_key", "no_content", "not_found", "error_text"]
@@ -132,7 +133,7 @@ def parse_text_articles(items: DataFrame) -> DataFrame:
         F.posexplode(F.split(F.concat(F.lit("\n"), text), r"\n(?=Title:)")).alias("pos", "block"))
     blocks = blocks.where(F.col("pos") > 0).withColumn("block_pos", (F.col("pos") - 1).cast("int"))
     b = F.col("block")
-    title = F.trim(F.regexp_extract(b, r"^Title:([^\n]*)", 1))
+    title = strip_ws(F.regexp_extract(b, r"^Title:([^\n]*)", 1))
     url = F.regexp_extract(b, r"URL:\s*(https?://\S+)", 1)
     stamp = r"Published:\s*(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?"
     published = F.when(
@@ -140,7 +141,7 @@ def parse_text_articles(items: DataFrame) -> DataFrame:
         F.concat(F.regexp_extract(b, stamp, 1), F.lit("T"), F.regexp_extract(b, stamp, 2),
                  F.coalesce(F.nullif(F.regexp_extract(b, stamp, 3), F.lit("")), F.lit(":00")), F.lit("Z"))
         .try_cast("timestamp"))
-    description = F.trim(F.regexp_extract(
+    description = strip_ws(F.regexp_extract(
         b, r"(?s)Description:(.*?)(?=\n(?:Snippets:|Title:|URL:|Published:)|$)", 1))
     snippets = F.regexp_replace(F.regexp_extract(b, r"Snippets:[^\n]*\n((?:- [^\n]*(?:\n|$))*)", 1), r"\n$", "")
     parts = F.filter(F.array(title, description, snippets), lambda x: x != "")

@@ -62,6 +62,7 @@ def _csv_members(archive: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
 
 def _count_records(data: bytes) -> tuple[str, int, str]:
     """Header line, number of CSV records after it (quoted line breaks stay in their record) and line ending."""
+    csv.field_size_limit(2**31 - 1)
     reader = csv.reader(io.StringIO(data.decode(ENCODING), newline=""))
     header = next(reader, None)
     lines = sum(1 for row in reader if row)
@@ -159,7 +160,7 @@ def read_staged_reports(spark: SparkSession, manifest: DataFrame, columns: list[
     parts = []
     for (_, line_sep), paths in by_layout.items():
         # The file's own line ending is given explicitly, so a quoted CRLF inside a value is kept as it is.
-        df = (spark.read.option("header", True).option("encoding", ENCODING).option("multiLine", True)
+        df = (spark.read.option("header", True).option("encoding", ENCODING).option("multiLine", True).option("escape", '"')
               .option("lineSep", line_sep).option("inferSchema", False).option("mode", "PERMISSIVE").csv(paths))
         df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns],
                        _basename(F.col("_metadata.file_path")).alias("_file"))

@@ -28,6 +28,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("encoding", "ISO-8859-1")
         .option("multiLine", True)
+        .option("escape", '"')
         .option("inferSchema", False)
         .csv(path)
     )
