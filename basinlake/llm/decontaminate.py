@@ -111,12 +111,12 @@ def passages(text: str | None, items: Items) -> Iterator[tuple[int, int, int]]:
             continue
         edits, item = int(items.edits[k]), items.texts[k]
         first = int(code % shift - shift // 2) * (edits + 1)
-        begin, slack = max(0, first - edits), 4 * edits + 2
-        region = text[begin:begin + len(item) + slack]
+        begin, slack = first - edits, 4 * edits + 2
+        region = bytes(max(0, -begin)) + text[max(0, begin):max(0, begin + len(item) + slack)]
         exact = region.find(item)
         distance = 0 if exact >= 0 else banded_distance(item, region, slack)
         if distance <= edits and distance < best.get(k, (edits + 1, 0))[0]:
-            best[k] = (distance, begin + max(exact, 0))
+            best[k] = (distance, max(0, begin + max(exact, 0)))
     for k, (distance, begin) in best.items():
         yield k, begin, distance
 

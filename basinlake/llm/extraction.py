@@ -144,7 +144,9 @@ def main_text(html: str | None) -> str:
         return " ".join(b.text for b in found if not b.boilerplate)
     edges, last = [], {}
     for i, block in enumerate(found):
-        if i:
+        if block.boilerplate:  # a menu or advert between paragraphs says nothing about them
+            continue
+        if i and not found[i - 1].boilerplate:
             edges.append((i - 1, i, NEIGHBOURS))
         parent = block.path[:-1]
         if parent in last and last[parent] < i:
