@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,9 +127,35 @@ def test_vector_links_against_brute_force(spark):
 
 
 def test_attention_model_learns_an_order_and_sums_to_one():
-    model = scoring.AttentionModel.over(np.ones(64))
+    counts = np.ones(65)
+    classes = scoring.equal_classes(counts)
+    none = pd.DataFrame({"prev": [], "class": [], "n": [], "pair": []})
+    model = scoring.AttentionModel.over(counts, none, none, classes)
     cycle = np.tile(np.arange(8), 200)
     before = model.log10(cycle)
     model.train([cycle], steps=150)
     assert model.log10(cycle) > 0.3 * before
-    assert np.allclose(np.exp(model.log_classes(model.forward(np.zeros((1, 5), int))[-1])).sum(-1), 1, atol=1e-4)
+    seen, wanted = model.windows(np.arange(40))
+    assert wanted[wanted >= 0].tolist() == [*range(40), 64]
+    assert np.allclose(np.exp(model.forward(seen)[-1]).sum(2), 1, atol=1e-4)
+
+
+def test_next_subwords_after_counted_pairs_sum_to_one():
+    counts = np.array([5.0, 3, 2, 1] + [1] * 60 + [4])
+    classes = scoring.equal_classes(counts)
+    pairs = pd.DataFrame({"pair": [64 * 65, 1, 2], "n": [4, 3, 2]})  # end-0, 0-1, 0-2
+    totals = pd.DataFrame({"prev": pairs["pair"] // 65, "class": classes[pairs["pair"] % 65], "n": pairs["n"]}).groupby(["prev", "class"], as_index=False).sum()
+    model = scoring.AttentionModel.over(counts, totals, pairs, classes)
+    first = sum(10 ** (model.log10(np.array([i])) - np.log10(np.exp(_end_after(model, i)))) for i in range(64))
+    assert abs(first + np.exp(_end_after(model, None)) - 1) < 1e-3
+
+
+def _end_after(model, symbol):
+    """Natural log of the probability that a text ends after ``symbol`` (None: at once)."""
+    end = len(model.classes) - 1
+    if symbol is None:
+        return model.log10(np.zeros(0, int)) * np.log(10)
+    seen, _ = model.windows(np.array([symbol]))
+    group = model.classes[end]
+    return model.forward(seen)[-1][0, 1, group] + np.log(model.spare[symbol, group] * model.inside[end])
+
