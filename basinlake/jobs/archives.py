@@ -28,7 +28,7 @@ def unpack_report_archives(spark: SparkSession, source_dir: str, target: str | N
     """Stage the CSV members of every landed archive (re-issued copies included) and list them."""
     store = _store(spark, source_dir, target)
     manifest = stage_archives(read_input(spark, source_dir, "report_archives"), store, "report_manifest")
-    return manifest.select(*MANIFEST_COLUMNS)
+    return manifest.where(F.col("member_path").isNotNull()).select(*MANIFEST_COLUMNS)
 
 
 def load_reports(spark: SparkSession, archive_rows: DataFrame, store: TableStore, prefix: str,
@@ -71,6 +71,9 @@ def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame
     """
     rows = arc.latest_copies(archive_rows, "Vol_", month)
     manifest = stage_archives(rows, store, f"reload_{month}_manifest")
+    damaged = manifest.where(F.col("member_path").isNull()).select("path").first()
+    if damaged is not None:
+        raise ValueError(f"month {month} is kept as it is: archive {damaged.path} cannot be read")
     loaded = arc.read_staged_reports(spark, manifest, VOLUMETRIC_COLUMNS).select(*VOLUMETRIC_COLUMNS, "source_path")
     existing = store.read("volumetrics")
     parts = store.parts("volumetrics")
@@ -79,6 +82,9 @@ def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame
              .select(F.input_file_name()).distinct().collect()}
     stray = [v for v, folder in parts.items()
              if v != month and any(f.startswith(_plain_path(folder) + "/") for f in files)]
+    changed = loaded.select("ProductionMonth")
+    if month in parts:
+        changed = changed.unionByName(store.read_part("volumetrics", month).select("ProductionMonth"))
     new_parts = {month: loaded}
     for value in stray:
         new_parts[value] = store.read_part("volumetrics", value).where(
@@ -86,17 +92,17 @@ def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame
     table = store.replace_parts("volumetrics", new_parts, snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_facilities(table), "facilities", snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_operators(table), "operators", snapshot_key=f"reload-{month}")
-    refresh_emissions(store, table, month, loaded)
+    refresh_emissions(store, table, month, changed)
     return table.select(*VOLUMETRIC_COLUMNS)
 
 
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
-def refresh_emissions(store: TableStore, table: DataFrame, month: str, loaded: DataFrame) -> None:
+def refresh_emissions(store: TableStore, table: DataFrame, month: str, changed: DataFrame) -> None:
     """Recompute facility-month emissions only for the months a reload can change.
 
-    Those are month M and the months named by the freshly loaded lines; their
+    Those are month M and the months named by the lines that went or came (``changed``); their
     emission rows are rebuilt from the new table and their folders swapped,
     while every other month's folder is kept.  The first time, the whole
     table is written with one folder per month.
@@ -106,7 +112,7 @@ def refresh_emissions(store: TableStore, table: DataFrame, month: str, loaded: D
         store.replace_by_part(full.withColumn("_month_part", F.col("production_month")), "facility_emissions",
                               "_month_part", snapshot_key=f"reload-{month}")
         return
-    named = {r[0] for r in loaded.select("ProductionMonth").distinct().collect()}
+    named = {r[0] for r in changed.select("ProductionMonth").distinct().collect()}
     affected = {month} | named
     months = [m for m in affected if m is not None]
     lines = table.where(F.col("ProductionMonth").isin(*months) | (F.col("ProductionMonth").isNull()

@@ -19,7 +19,10 @@ SCREEN_REASONS = ["fetch_failed", "malformed", "error_key", "no_content", "not_f
 # Keys that may hold a hit's publication time, in the order they are tried.
 DATE_KEYS = ("published", "publishedDate", "date", "datePublished")
 
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?)?(Z|[+-]\d{2}:?\d{2})?$"
+# Basic (20250301T1000Z) and extended (2025-03-01T10:00Z) forms.  Groups: year, month, day, hour, minute,
+# second with fraction, zone, its sign and hours, its minutes.
+ISO_PATTERN = (r"^(\d{4})(?:-(?=\d\d-)|(?=\d{4}(?!\d)))(\d{2})-?(\d{2})"
+               r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2}(?:[.,]\d{1,9})?))?)?)?(Z|([+-]\d{2})(?::?(\d{2}))?)?$")
 
 
 def _as_map(v: Column) -> Column:
@@ -30,14 +33,25 @@ def _has_key(m: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.map_keys(m), F.lit(key)), F.lit(False))
 
 
+def parse_whole(text: Column) -> Column:
+    """The text as one JSON value, NULL if anything follows that value.
+
+    The parser ignores what comes after a value, but not within an array around it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def _looks_whole(text: Column, closers: str) -> Column:
-    """The parser accepts trailing text after a value; a whole object or array ends with its closer."""
+    """A whole object or array ends with its closer."""
     return F.regexp_extract(text, r"(?s)(\S)\s*$", 1).isin(*closers)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed body, its content array and the screening verdict to each response."""
-    v = F.try_parse_json("response")
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated key, the last counts
+    v = parse_whole(F.col("response"))
     top = _as_map(v)
     is_object = top.isNotNull() & _looks_whole(F.col("response"), "}")
     body = F.when(_has_key(top, "result"), top.getItem("result")).otherwise(v)
@@ -69,7 +83,7 @@ def content_items(parsed: DataFrame) -> DataFrame:
     items = parsed.where(F.col("reason").isNull()).select(
         "response_id", "requested_at", F.posexplode("_content").alias("item_pos", "item"))
     text = F.try_variant_get("item", "$.text", "string")
-    payload = F.try_parse_json(text)
+    payload = parse_whole(text)
     kind = (F.when(_as_map(payload).isNotNull() & _looks_whole(text, "}"), "object")
             .when(F.try_variant_get(payload, "$", "array<variant>").isNotNull() & _looks_whole(text, "]"), "array")
             .otherwise("text"))
@@ -79,13 +93,14 @@ def content_items(parsed: DataFrame) -> DataFrame:
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 date or date-time → TIMESTAMP; an offset converts to UTC, none means UTC; else NULL."""
-    t = F.trim(text)
+    t = strip_ws(text)
+
+    def part(group: int, default: str) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(t, ISO_PATTERN, group), F.lit("")), F.lit(default))
+
     ok = t.rlike(ISO_PATTERN)
-    hhmm = F.nullif(F.regexp_extract(t, ISO_PATTERN, 2), F.lit(""))
-    secs = F.nullif(F.regexp_extract(t, ISO_PATTERN, 3), F.lit(""))
-    zone = F.nullif(F.regexp_extract(t, ISO_PATTERN, 4), F.lit(""))
-    canonical = F.concat(F.regexp_extract(t, ISO_PATTERN, 1), F.lit("T"), F.coalesce(hhmm, F.lit("00:00")),
-                         F.coalesce(secs, F.lit(":00")), F.coalesce(zone, F.lit("Z")))
+    canonical = F.concat(part(1, ""), F.lit("-"), part(2, ""), F.lit("-"), part(3, ""), F.lit("T"), part(4, "00"), F.lit(":"),
+                         part(5, "00"), F.lit(":"), F.translate(part(6, "00"), ",", "."), part(8, "+00"), F.lit(":"), part(9, "00"))
     return F.when(ok, canonical.try_cast("timestamp"))
 
 

@@ -19,6 +19,7 @@ import io
 import os
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,6 +34,9 @@ MANIFEST_SCHEMA = ("path string, mtime_us long, member_path string, member_bytes
 
 ENCODING = "ISO-8859-1"
 
+# What zipfile raises for damaged, cut off, encrypted or null archives.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, TypeError)
+
 # The file-to-archive map is broadcast only up to this many staged files (its size is known from the listing).
 MAX_BROADCAST_FILES = 200_000
 
@@ -51,10 +55,7 @@ def _csv_members(archive: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
         if name.lower().endswith(".csv"):
             yield name, archive.read(info)
         elif name.endswith(".zip"):
-            try:
-                inner = zipfile.ZipFile(io.BytesIO(archive.read(info)))
-            except zipfile.BadZipFile:
-                continue
+            inner = zipfile.ZipFile(io.BytesIO(archive.read(info)))
             for inner_info in inner.infolist():
                 if not inner_info.is_dir() and inner_info.filename.lower().endswith(".csv"):
                     yield f"{name}/{inner_info.filename}", inner.read(inner_info)
@@ -93,6 +94,9 @@ def _write_once(fs, directory: str, name: str, data: bytes) -> str:
 def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
     """Stage every CSV member of every archive row and return the manifest (one row per member).
 
+    An archive that cannot be read, or holds a nested one that cannot, stages nothing and gets one
+    row without a member.
+
     ``staging_dir`` must be reachable from every executor (a shared file
     system or object store URI).
     """
@@ -109,15 +113,18 @@ def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
             for path, mtime, content in zip(batch["path"], batch["mtime_us"], batch["content"]):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(content))
-                except zipfile.BadZipFile:
+                    members = list(_csv_members(archive))
+                except UNREADABLE:
+                    rows.append((path, int(mtime), None, None, None, None, None, None))
                     continue
-                for member_path, data in _csv_members(archive):
+                for member_path, data in members:
                     header, lines, line_sep = _count_records(data)
                     staged = _write_once(filesystem, root, _staged_name(path, mtime, member_path), data)
                     uri = staging_dir + "/" + staged.rsplit("/", 1)[1]
                     rows.append((path, int(mtime), member_path, len(data), lines, uri, header, line_sep))
             yield pd.DataFrame(rows, columns=["path", "mtime_us", "member_path", "member_bytes",
-                                              "data_lines", "staged_path", "header", "line_sep"])
+                                              "data_lines", "staged_path", "header", "line_sep"]).astype(
+                {"member_bytes": "Int64", "data_lines": "Int64"})
 
     staged = archives.select("path", F.unix_micros("modificationTime").alias("mtime_us"), "content").mapInPandas(
         run, MANIFEST_SCHEMA)
@@ -148,6 +155,7 @@ def read_staged_reports(spark: SparkSession, manifest: DataFrame, columns: list[
     file, like a directory listing); the records themselves are read by
     executors.  Empty fields become NULL; any other text is kept exactly.
     """
+    manifest = manifest.where(F.col("staged_path").isNotNull())
     files = manifest.select("staged_path", "header", "line_sep", "path").collect()
     if not files:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "source_path"]))

@@ -66,6 +66,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the file in one overwriting rename, so that readers always find the old or the new text."""
     fs, hpath, jvm = _hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
@@ -73,8 +74,12 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(tmp), fs.makeQualified(hpath), how)
 
 
 def _unescape_part(value: str) -> str:

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs: sources, checkpoints and keyed upserts.
 
-Every stream keeps its progress (and aggregation state) in a checkpoint under
-the session's shared checkpoint folder, and writes with ``foreachBatch`` in a
+Every stream keeps its progress (and aggregation state) in a folder beside its
+table, where a restarted application finds it again, and writes with ``foreachBatch`` in a
 way that can be replayed: a batch either overwrites the partitions it owns or
 replaces whole rows by key, so a batch that is re-run after a failure leaves
 the table exactly as a single run would.
@@ -9,14 +9,12 @@ the table exactly as a single run would.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basinlake.operators.broadcast import bounded_broadcast
-from basinlake.session import checkpoint_root
+from basinlake.session import store_root
 from basinlake.sources.tables import path_exists
 
 
@@ -45,9 +43,12 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_
 
 
 def stream_checkpoint(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Checkpoint folder for one job reading one source, under the shared checkpoint root."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}/src-{digest}"
+    """Progress folder for one job reading one source: a fixed path beside the job's table.
+
+    Spark adds a new folder to its own checkpoint path in every application, so progress kept there
+    would be lost with the application.
+    """
+    return f"{store_root(spark, source_dir)}/streams/{job}_progress"
 
 
 def run_until_caught_up(writer) -> None:

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,24 @@ def apply_archive_batch(batch: DataFrame, batch_id: int, table_path: str, work_d
     lines = arc.read_staged_reports(spark, manifest, VOLUMETRIC_COLUMNS).select(*VOLUMETRIC_COLUMNS, "source_path")
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_path")
      .parquet(table_path))
+    _clear_emptied(spark, table_path, newest.join(manifest.where("data_lines > 0"), "path", "left_anti"))
     (newest.select("path", "modificationTime", F.lit(batch_id).alias("batch_id"))
      .write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}"))
 
 
+def _clear_emptied(spark: SparkSession, table_path: str, emptied: DataFrame) -> None:
+    """Overwrite the partitions of re-issued archives that no longer hold lines, which a dynamic overwrite leaves alone."""
+    if not path_exists(spark, table_path) or emptied.isEmpty():
+        return
+    stored = spark.read.schema(", ".join(f"`{c}` string" for c in [*VOLUMETRIC_COLUMNS, "source_path"])).parquet(table_path)
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    stale = stored.select("source_path", folder.alias("folder")).distinct().join(
+        emptied, F.col("source_path") == emptied["path"], "left_semi")
+    nothing = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in VOLUMETRIC_COLUMNS))
+    for row in stale.select("folder").collect():  # one row per emptied archive of this batch
+        nothing.write.mode("overwrite").parquet(unquote(row.folder))
+
+
 def stream_volumetric_reports_to(archive_stream: DataFrame, table_path: str, work_dir: str,
                                  checkpoint: str) -> None:
     """Run the archive stream (``path, modificationTime, content`` rows) until it has caught up."""
