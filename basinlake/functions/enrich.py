@@ -17,10 +17,12 @@ currency, price_direction, sentiment and summary.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,16 +118,16 @@ class ModelBackend:
     ``factory`` is a picklable zero-argument callable returning a function
     that maps a list of prompts to a list of answers.  Extraction answers are
     expected as JSON objects with the seven fields.  Task retries repeat
-    calls, so store outputs before reusing them.
+    calls, so store outputs before reusing them.  Stored answers are kept apart
+    by ``name``, by default a digest of the factory and what it closes over.
     """
 
-    name = "model"
-
-    def __init__(self, factory: Callable[[], Callable[[list[str]], list[str]]]):
+    def __init__(self, factory: Callable[[], Callable[[list[str]], list[str]]], name: str | None = None):
         from pyspark.sql import SparkSession
 
         from basinlake.session import ship_package
 
+        self.name = name or "model-" + hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
         active = SparkSession.getActiveSession()
         if active is not None:
             ship_package(active)

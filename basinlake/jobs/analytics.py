@@ -166,7 +166,7 @@ def forecast_well_production(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def operator_monthly_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flared, vented and fuel gas per operator business id and month, from facility-month emissions."""
-    return analytics.operator_monthly_emissions(warehouse.build_facility_emissions(_vol(spark, source_dir)))
+    return analytics.operator_monthly_emissions(_vol(spark, source_dir))
 
 
 def field_production_summary(spark: SparkSession, source_dir: str) -> DataFrame:

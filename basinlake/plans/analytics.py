@@ -9,7 +9,7 @@ facility), and global rankings use :func:`basinlake.operators.ranking.rank_withi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinlake.functions.numbers import month_index, parse_number
@@ -488,18 +488,20 @@ SELECT *, receipts + production - dispositions - injected - used AS imbalance FR
 """
 
 
-def operator_monthly_emissions(emissions: DataFrame) -> DataFrame:
-    """Flared, vented and fuel gas per operator business id and month, from facility-month emissions.
+def operator_monthly_emissions(volumetrics: DataFrame) -> DataFrame:
+    """Flared, vented and fuel gas per operator business id and month.
 
-    Each facility-month counts under the operator recorded on its emission lines.
+    Each line counts under its own operator, so a facility that changes hands within a month is shared out.
     """
-    return emissions.where(F.col("operator_baid").isNotNull()).groupBy("operator_baid", "production_month").agg(
-        F.count(F.lit(1)).alias("facilities"),
-        F.sum("flare_volume").alias("flare_e3m3"),
-        F.sum("vent_volume").alias("vent_e3m3"),
-        F.sum("fuel_volume").alias("fuel_e3m3"),
-        F.sum("total_emissions_volume").alias("total_e3m3"),
-    )
+    a = F.col("ActivityID")
+
+    def part(*activities: str) -> Column:
+        return F.sum(F.when(a.isin(*activities), _vol()).otherwise(F.lit(0.0)))
+
+    lines = volumetrics.where(a.isin("FLARE", "VENT", "FUEL", "PROD") & F.col("OperatorBAID").isNotNull())
+    return lines.groupBy(F.col("OperatorBAID").alias("operator_baid"), F.col("ProductionMonth").alias("production_month")).agg(
+        F.count_distinct("ReportingFacilityID").alias("facilities"), part("FLARE").alias("flare_e3m3"), part("VENT").alias("vent_e3m3"),
+        part("FUEL").alias("fuel_e3m3"), part("FLARE", "VENT", "FUEL").alias("total_e3m3"))
 
 
 def field_production_summary(wells: DataFrame) -> DataFrame:
@@ -516,7 +518,7 @@ def monthly_oil_value(volumetrics: DataFrame, market_prices: DataFrame) -> DataF
     """Monthly produced oil in barrels valued at the light and heavy benchmarks (USD and CAD).
 
     Production lines (ActivityID PROD) of oil products are summed per month and
-    joined to that month's benchmarks; months without a benchmark are dropped.
+    joined to that month's benchmarks; months without a benchmark have no values.
     """
     oil = volumetrics.where((F.col("ActivityID") == "PROD") & is_oil(F.col("ProductID"))).groupBy(
         F.col("ProductionMonth").alias("price_month")
@@ -525,17 +527,18 @@ def monthly_oil_value(volumetrics: DataFrame, market_prices: DataFrame) -> DataF
         "price_month", F.col("wti_usd_bbl").cast("double").alias("wti"), F.col("wcs_usd_bbl").cast("double")
         .alias("wcs"), F.col("exchange_rate_usd_cad").cast("double").alias("fx")))
     bbl = F.col("oil_m3") * F.lit(BBL_PER_M3)
-    return oil.join(prices, "price_month").select(
+    return oil.join(prices, "price_month", "left").select(
         F.col("price_month").alias("production_month"), "oil_m3", bbl.alias("oil_bbl"),
-        (bbl * F.col("wti")).alias("value_wti_usd"), (bbl * F.col("wcs")).alias("value_wcs_usd"),
+        (bbl * F.col("wti")).alias("value_wti_usd"),
+        (bbl * F.col("wti") * F.col("fx")).alias("value_wti_cad"), (bbl * F.col("wcs")).alias("value_wcs_usd"),
         (bbl * F.col("wcs") * F.col("fx")).alias("value_wcs_cad"))
 
 
 OPERATOR_MONTHLY_EMISSIONS_SQL = f"""
-WITH em AS ({BUILD_FACILITY_EMISSIONS_SQL})
-SELECT operator_baid, production_month, count(*) AS facilities, sum(flare_volume) AS flare_e3m3,
-  sum(vent_volume) AS vent_e3m3, sum(fuel_volume) AS fuel_e3m3, sum(total_emissions_volume) AS total_e3m3
-FROM em WHERE operator_baid IS NOT NULL GROUP BY 1, 2
+SELECT OperatorBAID AS operator_baid, ProductionMonth AS production_month, count(DISTINCT ReportingFacilityID) AS facilities,
+  sum(CASE WHEN ActivityID = 'FLARE' THEN {_V} ELSE 0 END) AS flare_e3m3, sum(CASE WHEN ActivityID = 'VENT' THEN {_V} ELSE 0 END) AS vent_e3m3,
+  sum(CASE WHEN ActivityID = 'FUEL' THEN {_V} ELSE 0 END) AS fuel_e3m3, sum(CASE WHEN ActivityID <> 'PROD' THEN {_V} ELSE 0 END) AS total_e3m3
+FROM volumetrics WHERE ActivityID IN ('FLARE', 'VENT', 'FUEL', 'PROD') AND OperatorBAID IS NOT NULL GROUP BY 1, 2
 """
 
 FIELD_PRODUCTION_SUMMARY_SQL = f"""
@@ -550,9 +553,10 @@ WITH o AS (SELECT ProductionMonth AS m, sum({_V}) AS oil_m3 FROM volumetrics
            WHERE ActivityID = 'PROD' AND {_OIL} GROUP BY 1)
 SELECT o.m AS production_month, o.oil_m3, o.oil_m3 * {BBL_PER_M3} AS oil_bbl,
   o.oil_m3 * {BBL_PER_M3} * CAST(p.wti_usd_bbl AS DOUBLE) AS value_wti_usd,
+  o.oil_m3 * {BBL_PER_M3} * CAST(p.wti_usd_bbl AS DOUBLE) * CAST(p.exchange_rate_usd_cad AS DOUBLE) AS value_wti_cad,
   o.oil_m3 * {BBL_PER_M3} * CAST(p.wcs_usd_bbl AS DOUBLE) AS value_wcs_usd,
   o.oil_m3 * {BBL_PER_M3} * CAST(p.wcs_usd_bbl AS DOUBLE) * CAST(p.exchange_rate_usd_cad AS DOUBLE) AS value_wcs_cad
-FROM o JOIN market_prices p ON p.price_month = o.m WHERE o.oil_m3 IS NOT NULL
+FROM o LEFT JOIN market_prices p ON p.price_month = o.m WHERE o.oil_m3 IS NOT NULL
 """
 
 FACILITY_OPERATOR_SPANS_SQL = """

@@ -264,26 +264,26 @@ FROM news_extracts GROUP BY 1, 2
 """
 
 
-# Normalised commodity names that denote light crude, compared with the light-oil benchmark.
-LIGHT_CRUDE_NAMES = ("crude oil", "crude", "oil", "wti", "wti crude", "light crude")
+# Commodity names made of these words only denote light crude, which is compared with the light-oil benchmark.
+LIGHT_CRUDE_NAME = "^((light|sweet|crude|oil|wti|west|texas|intermediate)( |$))+$"
 
 
 def mentioned_vs_benchmark_price(silver: DataFrame, market_prices: DataFrame) -> DataFrame:
     """Monthly average crude price mentioned in articles next to the light-oil benchmark for that month.
 
     Articles count by the UTC month of their reported date; the mentioned price
-    is the first number in the free-text price.  Months without a benchmark are
-    dropped.
+    is the first number in the free-text price.  Months without a benchmark have
+    no gap.
     """
     from basinlake.operators.broadcast import bounded_broadcast
 
-    rows = silver.where(F.col("reported_date").isNotNull() & norm("commodity").isin(*LIGHT_CRUDE_NAMES)).select(
+    rows = silver.where(F.col("reported_date").isNotNull() & norm("commodity").rlike(LIGHT_CRUDE_NAME)).select(
         utc_month("reported_date").alias("price_month"), first_price("price").alias("p"))
     monthly = rows.groupBy("price_month").agg(
         F.count(F.lit(1)).alias("articles"), F.count("p").alias("priced_articles"),
         F.avg("p").alias("avg_mentioned_price"))
     bench = bounded_broadcast(market_prices.select("price_month", F.col("wti_usd_bbl").cast("double").alias("wti")))
-    return monthly.join(bench, "price_month").select(
+    return monthly.join(bench, "price_month", "left").select(
         "price_month", "articles", "priced_articles", "avg_mentioned_price",
         F.col("wti").alias("wti_usd_bbl"), (F.col("avg_mentioned_price") - F.col("wti")).alias("avg_gap_usd"))
 
@@ -292,9 +292,9 @@ MENTIONED_VS_BENCHMARK_PRICE_SQL = f"""
 WITH r AS (SELECT strftime({_utc_date_sql('reported_date')}, '%Y-%m') AS price_month,
     TRY_CAST(nullif(replace(regexp_extract(price, '[0-9]{{1,3}}(,[0-9]{{3}})+(\\.[0-9]+)?|[0-9]+(\\.[0-9]+)?', 0), ',', ''), '') AS DOUBLE) AS p
   FROM news_extracts WHERE reported_date IS NOT NULL
-    AND {_norm_sql('commodity')} IN ({", ".join(f"'{n}'" for n in LIGHT_CRUDE_NAMES)})),
+    AND regexp_matches({_norm_sql('commodity')}, '{LIGHT_CRUDE_NAME}')),
 m AS (SELECT price_month, count(*) AS articles, count(p) AS priced_articles, avg(p) AS avg_mentioned_price
       FROM r GROUP BY 1)
 SELECT m.*, CAST(mp.wti_usd_bbl AS DOUBLE) AS wti_usd_bbl, m.avg_mentioned_price - CAST(mp.wti_usd_bbl AS DOUBLE) AS avg_gap_usd
-FROM m JOIN market_prices mp ON mp.price_month = m.price_month
+FROM m LEFT JOIN market_prices mp ON mp.price_month = m.price_month
 """
