@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinlake.llm import decontaminate, mixing, quality, simhash, toxicity
-from basinlake.llm.common import read_table
+from basinlake.llm.common import checkpointed, read_table
 from basinlake.session import checkpoint_root
 
 
@@ -29,10 +29,15 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates, once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one row of each group of near-duplicates, the one with the smallest id if any has an id.
+
+    Rows are told apart by a stored number, as ids may be missing or repeated.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
