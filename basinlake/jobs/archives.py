@@ -33,8 +33,17 @@ def unpack_report_archives(spark: SparkSession, source_dir: str, target: str | N
 
 def load_reports(spark: SparkSession, archive_rows: DataFrame, store: TableStore, prefix: str,
                  columns: list[str], table: str) -> DataFrame:
-    """Latest copy of each archive of one family → staged CSVs → the raw table, replaced."""
-    manifest = stage_archives(arc.latest_copies(archive_rows, prefix), store, f"{table}_manifest")
+    """Latest readable copy of each archive of one family → staged CSVs → the raw table, replaced.
+
+    The table is kept as it is if no copy of an archive can be read as a whole.
+    """
+    family = archive_rows.where(F.element_at(F.split("path", "/"), -1).startswith(prefix))
+    checked = arc.checked_copies(family)
+    lost = checked.groupBy("path").agg(F.max("whole").alias("whole")).where("not whole").first()
+    if lost is not None:
+        raise ValueError(f"{table} is kept as it is: archive {lost.path} cannot be read")
+    readable = family.join(checked.where("whole"), ["path", "modificationTime"], "left_semi")
+    manifest = stage_archives(arc.latest_copies(readable), store, f"{table}_manifest")
     lines = arc.read_staged_reports(spark, manifest, columns)
     return store.replace(lines, table)
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinlake.session import ship_package
+from basinlake.session import checkpoint_root, ship_package
 
 MANIFEST_SCHEMA = ("path string, mtime_us long, member_path string, member_bytes long, "
                    "data_lines long, staged_path string, header string, line_sep string")
@@ -46,19 +46,30 @@ def _staged_name(path: str, mtime_us: int, member_path: str) -> str:
     return hashlib.sha256(key.encode("utf-8")).hexdigest()[:32] + ".csv"
 
 
-def _csv_members(archive: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
-    """CSV members (any-case ``.csv``), including those inside members ending in lower-case ``.zip``."""
+def _csv_members(content: bytes | None, nested: bool = False) -> Iterator[tuple[str, bytes | None]]:
+    """CSV members (any-case ``.csv``), including those inside members ending in lower-case ``.zip``.
+
+    The archive, or a member of it, that cannot be read is given without data.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except UNREADABLE:
+        yield "", None
+        return
     for info in archive.infolist():
-        if info.is_dir():
-            continue
         name = info.filename
-        if name.lower().endswith(".csv"):
-            yield name, archive.read(info)
-        elif name.endswith(".zip"):
-            inner = zipfile.ZipFile(io.BytesIO(archive.read(info)))
-            for inner_info in inner.infolist():
-                if not inner_info.is_dir() and inner_info.filename.lower().endswith(".csv"):
-                    yield f"{name}/{inner_info.filename}", inner.read(inner_info)
+        is_csv = name.lower().endswith(".csv")
+        if info.is_dir() or not (is_csv or name.endswith(".zip") and not nested):
+            continue
+        try:
+            data = archive.read(info)
+        except UNREADABLE:
+            data = None
+        if is_csv or data is None:
+            yield name, data
+        else:
+            for inner_name, inner_data in _csv_members(data, nested=True):
+                yield f"{name}/{inner_name}", inner_data
 
 
 def _count_records(data: bytes) -> tuple[str, int, str]:
@@ -94,8 +105,8 @@ def _write_once(fs, directory: str, name: str, data: bytes) -> str:
 def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
     """Stage every CSV member of every archive row and return the manifest (one row per member).
 
-    An archive that cannot be read, or holds a nested one that cannot, stages nothing and gets one
-    row without a member.
+    An archive, or a part of one, that cannot be read stages nothing and gets one row without a
+    member; the parts beside it are staged.
 
     ``staging_dir`` must be reachable from every executor (a shared file
     system or object store URI).
@@ -111,13 +122,10 @@ def unpack_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
         for batch in batches:
             rows = []
             for path, mtime, content in zip(batch["path"], batch["mtime_us"], batch["content"]):
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                    members = list(_csv_members(archive))
-                except UNREADABLE:
-                    rows.append((path, int(mtime), None, None, None, None, None, None))
-                    continue
-                for member_path, data in members:
+                for member_path, data in _csv_members(content):
+                    if data is None:
+                        rows.append((path, int(mtime), None, None, None, None, None, None))
+                        continue
                     header, lines, line_sep = _count_records(data)
                     staged = _write_once(filesystem, root, _staged_name(path, mtime, member_path), data)
                     uri = staging_dir + "/" + staged.rsplit("/", 1)[1]
@@ -144,6 +152,17 @@ def latest_copies(archives: DataFrame, name_prefix: str | None = None, month: st
     return rows.join(newest, ["path", "modificationTime"], "left_semi")
 
 
+def checked_copies(archives: DataFrame) -> DataFrame:
+    """``(path, modificationTime, whole)`` of every archive row, stored; ``whole`` if all of it can be read."""
+    @F.pandas_udf("boolean")
+    def whole(content: pd.Series) -> pd.Series:
+        return pd.Series([all(data is not None for _, data in _csv_members(c)) for c in content], dtype=bool)
+
+    ship_package(archives.sparkSession)
+    checkpoint_root(archives.sparkSession)
+    return archives.select("path", "modificationTime", whole("content").alias("whole")).checkpoint(eager=True)
+
+
 def _basename(c):
     return F.element_at(F.split(c, "/"), -1)
 

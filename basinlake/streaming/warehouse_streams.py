@@ -29,22 +29,30 @@ EMISSION_COLUMNS = ["facility_id", "facility_name", "operator_baid", "operator_n
 
 
 def apply_archive_batch(batch: DataFrame, batch_id: int, table_path: str, work_dir: str) -> None:
-    """Load one micro-batch of landed archives into the line table, newest copy of each path winning."""
+    """Load one micro-batch of landed archives into the line table, newest readable copy of each path winning.
+
+    What can be read of a damaged copy is loaded only while no whole copy of its path is known.
+    """
     spark = batch.sparkSession
-    newest = arc.latest_copies(batch.where(F.element_at(F.split("path", "/"), -1).startswith("Vol_")))
+    landed = batch.where(F.element_at(F.split("path", "/"), -1).startswith("Vol_"))
+    checked = arc.checked_copies(landed)
+    whole, damaged = checked.where("whole"), checked.where("not whole").join(checked.where("whole"), "path", "left_anti")
     applied_path = f"{work_dir}/applied"
     if path_exists(spark, applied_path):
         done = spark.read.parquet(applied_path).where(F.col("batch_id") != batch_id)
-        newest = newest.join(done, (newest["path"] == done["path"])
-                             & (newest["modificationTime"] <= done["modificationTime"]), "left_anti")
+        whole = whole.join(done, (whole["path"] == done["path"])
+                           & (whole["modificationTime"] <= done["modificationTime"]), "left_anti")
+        damaged = damaged.join(done, "path", "left_anti")
+    newest = arc.latest_copies(landed.join(whole.unionByName(damaged), ["path", "modificationTime"], "left_semi"))
+    loaded = arc.latest_copies(whole)
     manifest_path = f"{work_dir}/manifests/batch={batch_id}"
     arc.unpack_archives(newest, f"{work_dir}/staging").write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     lines = arc.read_staged_reports(spark, manifest, VOLUMETRIC_COLUMNS).select(*VOLUMETRIC_COLUMNS, "source_path")
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_path")
      .parquet(table_path))
-    _clear_emptied(spark, table_path, newest.join(manifest.where("data_lines > 0"), "path", "left_anti"))
-    (newest.select("path", "modificationTime", F.lit(batch_id).alias("batch_id"))
+    _clear_emptied(spark, table_path, loaded.join(manifest.where("data_lines > 0"), "path", "left_anti"))
+    (loaded.select("path", "modificationTime", F.lit(batch_id).alias("batch_id"))
      .write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}"))
 
 

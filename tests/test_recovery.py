@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basinlake.jobs import archives as jobs
 from basinlake.plans import bronze
 from basinlake.plans.warehouse import VOLUMETRIC_COLUMNS
+from basinlake.sources import archives
 from basinlake.sources.tables import TableStore
 from basinlake.streaming import common, warehouse_streams
 
@@ -68,6 +69,34 @@ def test_stream_drops_lines_of_an_archive_reissued_without_any(spark, scratch_di
     assert [r.source_path for r in spark.read.parquet(table).collect()] == ["x/Vol_2025-03.zip"]
 
 
+def test_damaged_reissue_keeps_the_lines_of_the_intact_copy(spark, scratch_dir):
+    table, work = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "work")
+    lines = [("2025-02", "FLARE", "5")]
+    good, damaged = _archive("x/Vol_2025-02.zip", 1, lines), _archive("x/Vol_2025-02.zip", 2, lines, cut=60)
+    for number, rows in enumerate([[good], [damaged]]):
+        warehouse_streams.apply_archive_batch(spark.createDataFrame(rows, ARCHIVES), number, table, work)
+    assert spark.read.parquet(table).count() == 1
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    load = lambda rows: jobs.load_reports(spark, spark.createDataFrame(rows, ARCHIVES), store, "Vol_", VOLUMETRIC_COLUMNS, "volumetrics")
+    assert load([good, damaged]).count() == 1
+    with pytest.raises(ValueError, match="cannot be read"):
+        load([damaged])
+    assert store.read("volumetrics").count() == 1
+
+
+def test_reports_beside_a_damaged_nested_archive_are_staged(spark, scratch_dir):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("inner.zip", b"no archive, made up for the test")
+        archive.writestr("report.csv", "ProductionMonth\n2025-02\n")
+    rows = [("x/Vol_2025-02.zip", datetime.datetime(2025, 3, 1), 1, buffer.getvalue())]
+    manifest = archives.unpack_archives(spark.createDataFrame(rows, ARCHIVES), scratch_dir).collect()
+    assert {(r.member_path, r.data_lines) for r in manifest} == {(None, None), ("report.csv", 1)}
+    table = os.path.join(scratch_dir, "lines")
+    warehouse_streams.apply_archive_batch(spark.createDataFrame(rows, ARCHIVES), 0, table, os.path.join(scratch_dir, "work"))
+    assert spark.read.parquet(table).count() == 1
+
+
 def test_stream_progress_stays_where_it_is_when_the_checkpoint_folder_changes(spark, scratch_dir):
     before, folder = common.stream_checkpoint(spark, "job", "/data/x"), spark.sparkContext.getCheckpointDir()
     try:
