@@ -8,7 +8,7 @@ labelled apart.  The labelling of least total cost is a minimum cut, found by ma
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -25,11 +25,15 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BOILERPLATE_TAGS = frozenset("nav header footer aside form button select menu dialog".split())
 #: Words in class, id or role that mark menus, adverts, notices and reader comments.
-BOILERPLATE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|nav\w*|newsletter"
-                               r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+_WORD = (r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|nav[^\W_]*|newsletter"
+         r"|notice|popup|promo[^\W_]*|related|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|widget)")
+#: A whole name made of such words only: "cookie-notice", but not "has-sidebar" or "entry-header".
+BOILERPLATE_NAMES = re.compile(rf"(?<!\S){_WORD}(?:[_-]+{_WORD})*(?!\S)", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTENT_TAGS = frozenset(("article", "main"))
 NEIGHBOURS, RELATIVES, CERTAIN = 1.0, 0.5, 1000.0
+#: What a boilerplate name weighs, and what an article inside the named element weighs against it.
+NAME, ARTICLE = 4.0, 2.5
 
 
 @dataclass
@@ -39,12 +43,15 @@ class Block:
     linked: int
     content: bool
     boilerplate: bool
+    #: Number of the innermost element with a boilerplate name, or 0, and whether an article lies inside it.
+    named: int
+    article_inside: bool
 
 
 def blocks(html: str) -> list[Block]:
     """Text blocks in page order, with character references decoded and white space folded."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = []
+    stack: list[tuple[str, int, bool, bool, bool]] = []
     parts: list[str] = []
     linked = in_link = count = 0
 
@@ -52,8 +59,9 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, tuple(e[1] for e in stack if e[0] not in INLINE), linked,
-                               any(e[2] for e in stack), any(e[3] for e in stack)))
+            named = max((e[1] for e in stack if e[4]), default=0)
+            found.append(Block(text, tuple(e[1] for e in stack if e[0] not in INLINE), linked, any(e[2] for e in stack),
+                               any(e[3] for e in stack), named, any(e[2] and e[1] > named for e in stack)))
         parts.clear()
         linked = 0
 
@@ -80,22 +88,29 @@ def blocks(html: str) -> list[Block]:
             named = " ".join(next(filter(None, m), "") for m in NAMED.findall(match[4]))
             inside = any(e[2] for e in stack)
             page_part = tag in BOILERPLATE_TAGS and not (tag == "header" and inside)
-            stack.append((tag, count, tag in CONTENT_TAGS, page_part or bool(named and BOILERPLATE_NAMES.search(named) and tag not in ("html", "body"))))
+            hinted = bool(named and BOILERPLATE_NAMES.search(named)) and tag not in ("html", "body", *CONTENT_TAGS)
+            stack.append((tag, count, tag in CONTENT_TAGS, page_part, hinted))
         in_link = any(e[0] == "a" for e in stack)
     parts.append(html[at:])
     close()
     return found
 
 
-def costs(block: Block) -> tuple[float, float]:
-    """What it costs to call the block boilerplate, and to call it content."""
+def costs(block: Block, share: float = 0.0) -> tuple[float, float]:
+    """What it costs to call the block boilerplate, and to call it content.
+
+    ``share`` is the part of the page's text that stands in the block's named element: a name counts
+    less the more of the page beyond half it covers, as such an element is no mere page part.
+    """
     if block.boilerplate:
         return 0.0, CERTAIN
-    if block.content:
+    if block.content and not block.named:
         return CERTAIN, 0.0
     words, links = len(block.text.split()), min(1.0, block.linked / len(block.text))
     sentence = block.text[-1] in ".!?:;\"'»”…"
-    return 0.2 + min(3.0, words / 10) * (1 - links) + 0.8 * sentence, 1.2 + 3 * links
+    name = NAME * min(1.0, 2 - 2 * share) if block.named else 0.0
+    article = ARTICLE if block.named and block.article_inside else 0.0
+    return 0.2 + min(3.0, words / 10) * (1 - links) + 0.8 * sentence + article, 1.2 + 3 * links + name
 
 
 def minimum_cut(keep: list[float], drop: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -139,16 +154,17 @@ def main_text(html: str | None) -> str:
     found = blocks(html) if isinstance(html, str) else []
     if not found:
         return ""
-    prices = [costs(b) for b in found]
-    if all(CERTAIN in p for p in prices):  # no smoothness outweighs certain blocks
-        return " ".join(b.text for b in found if not b.boilerplate)
+    sizes: Counter = Counter()
+    for block in found:
+        sizes[block.named] += len(block.text)
+    prices = [costs(b, sizes[b.named] / sizes.total()) for b in found]
     edges, last = [], {}
     for i, block in enumerate(found):
-        if block.boilerplate:  # a menu or advert between paragraphs says nothing about them
+        if block.boilerplate:  # a menu or advert between paragraphs says nothing about them, nor does a named element
             continue
-        if i and not found[i - 1].boilerplate:
+        if i and not found[i - 1].boilerplate and found[i - 1].named == block.named:
             edges.append((i - 1, i, NEIGHBOURS))
-        parent = block.path[:-1]
+        parent = block.path[:-1], block.named
         if parent in last and last[parent] < i:
             edges.append((last[parent], i, RELATIVES))
         last[parent] = i

@@ -97,6 +97,14 @@ def test_main_text_without_page_parts():
     assert extraction.main_text(None) == extraction.main_text("<p></p>") == ""
 
 
+def test_names_of_elements_do_not_outweigh_their_text():
+    text = "The river carries gravel from the hills to the sea every spring, and the banks move with it."
+    assert extraction.main_text(f'<div class="layout has-sidebar"><article><p>{text}</p></article></div>') == text
+    assert extraction.main_text(f'<div class="sidebar"><article><p>{text}</p></article></div>') == text
+    assert extraction.main_text(f'<div class="widget"><p>{text}</p></div><div class="cookie-notice"><p>We use cookies.</p></div>') == text
+    assert extraction.main_text(f'<article><h1 class="entry-header">Rivers</h1><p>{text}</p><div class="share">Share this</div></article>') == f"Rivers {text}"
+
+
 def test_archives_return_every_payload(spark, scratch_dir):
     rows = [(1, "http://b.org/x", "<p>é</p>"), (2, "http://a.org/", "<p>é</p>"), (3, None, None), (4, "x", ""), (5, "http://a.org/", "b\r\n\r\nc")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
