@@ -158,6 +158,21 @@ def test_next_subwords_after_counted_pairs_sum_to_one():
     assert abs(first + np.exp(_end_after(model, None)) - 1) < 1e-3
 
 
+def test_scores_do_not_depend_on_how_many_pairs_tasks_hold(spark):
+    random.seed(6)
+    words = ["river", "stone", "walk", "green", "morning", "paper", "house", "gravel"]
+    rows = [(i, " ".join(random.choices(words, k=30))) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    whole, few = ({r.doc_id: r.score for r in scoring.score_documents(documents, F.col("doc_id") % 5 != 0, most_pairs=n).collect()} for n in (1000, 10))
+    assert whole.keys() == few.keys() and all(abs(whole[i] - few[i]) < 1e-3 for i in whole)
+
+
+def test_all_documents_train_the_attention_weights(spark):
+    documents = spark.createDataFrame([(i, "one two three four") for i in range(50)], "doc_id long, text string")
+    start = scoring.train_attention(documents, scoring.TOKENIZER, sample=0)[0]
+    assert np.abs(start.weights["out"]).max() > 0
+
+
 def _end_after(model, symbol):
     """Natural log of the probability that a text ends after ``symbol`` (None: at once)."""
     end = len(model.classes) - 1
