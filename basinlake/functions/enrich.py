@@ -1,8 +1,8 @@
-"""Field extraction and recommendations: built-in rules or a language model you supply.
+"""Field extraction and recommendations: a language model, or built-in rules.
 
 Two backends implement the same three column operators:
 
-* :class:`RuleBackend` (the default) is a deterministic heuristic written
+* :class:`RuleBackend` is a deterministic heuristic written
   entirely in Spark expressions, so it runs inside whole-stage code generation
   and needs no service.  It is a stand-in, not an equivalent of a model.
 * :class:`ModelBackend` sends prompts to a callable you provide.  The callable
@@ -18,12 +18,14 @@ currency, price_direction, sentiment and summary.
 from __future__ import annotations
 
 import hashlib
+import importlib
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,8 +125,6 @@ class ModelBackend:
     """
 
     def __init__(self, factory: Callable[[], Callable[[list[str]], list[str]]], name: str | None = None):
-        from pyspark.sql import SparkSession
-
         from basinlake.session import ship_package
 
         self.name = name or "model-" + hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
@@ -135,21 +135,21 @@ class ModelBackend:
 
     def extract(self, text: Column) -> Column:
         prompt = F.concat(
-            F.lit("Read the news article below and answer with one JSON object with the keys "
+            F.lit(f"{EXTRACT_PROMPT} and answer with one JSON object with the keys "
                   + ", ".join(EXTRACTED_FIELDS) + ". Use null for anything the article does not state.\n\n"),
             text)
         return F.from_json(self._ask(prompt), EXTRACTION_SCHEMA)
 
     def recommend_article(self, summary: Column, sentiment: Column, direction: Column) -> Column:
         prompt = F.concat(
-            F.lit("In one or two sentences, recommend buy, sell or hold for this commodity news. Summary: "), summary,
+            F.lit(f"{ARTICLE_PROMPT} buy, sell or hold for this commodity news. Summary: "), summary,
             F.lit(". Sentiment: "), sentiment, F.lit(". Price direction: "), direction, F.lit("."))
         return self._ask(prompt)
 
     def recommend_daily(self, commodity: Column, market_date: Column, counts: dict[str, Column],
                         headlines: Column) -> Column:
         prompt = F.concat(
-            F.lit("Give an overall buy, sell or hold recommendation for "), commodity, F.lit(" on "),
+            F.lit(f"{DAILY_PROMPT} recommendation for "), commodity, F.lit(" on "),
             market_date.cast("string"), F.lit(". Articles: "), counts["articles"].cast("string"),
             F.lit(", positive: "), counts["positive"].cast("string"), F.lit(", negative: "),
             counts["negative"].cast("string"), F.lit(", neutral: "), counts["neutral"].cast("string"),
@@ -157,8 +157,63 @@ class ModelBackend:
         return self._ask(prompt)
 
 
-def echo_model_factory() -> Callable[[list[str]], list[str]]:
-    """A stand-in model for offline runs: answers every prompt with an empty JSON object."""
-    def answer(prompts: list[str]) -> list[str]:
-        return [json.dumps({}) for _ in prompts]
-    return answer
+# How each prompt begins, by which a stand-in model tells the questions apart.
+EXTRACT_PROMPT = "Read the news article below"
+ARTICLE_PROMPT = "In one or two sentences, recommend"
+DAILY_PROMPT = "Give an overall buy, sell or hold"
+
+# An amount with its currency sign or code before it.
+AMOUNT = re.compile(r"(C\$|US\$|\$|€|USD|CAD|EUR)\s?(\d[\d,]*(?:\.\d+)?)")
+CURRENCIES = {"C$": "CAD", "US$": "USD", "$": "USD", "€": "EUR"}
+
+
+def lexicon_model_factory(lexicon: list[dict]) -> Callable[[], Callable[[list[str]], list[str]]]:
+    """A stand-in for a language model that answers the prompts of :class:`ModelBackend` from a word list.
+
+    ``lexicon`` has ``term`` and what it tells about an article: ``commodity``, ``price_direction`` and ``sentiment``.
+    Terms match whole words in any case.  Where terms overlap, the longest one at a place counts.  For each field the
+    first term that tells it decides, so a headline outweighs what follows.
+    """
+    told = {row["term"].lower(): row for row in lexicon if row["term"]}
+
+    def model() -> Callable[[list[str]], list[str]]:
+        # A look-ahead finds overlapping terms too: in "wti crude oil" also the "crude oil" within.
+        terms = re.compile(r"(?<!\w)(?=(" + "|".join(map(re.escape, sorted(told, key=len, reverse=True))) + r")(?!\w))", re.IGNORECASE) if told else None
+
+        def extract(article: str) -> str:
+            blocks = [b.strip() for b in re.split(r"\n\s*\n", article.replace("\r\n", "\n").strip(), maxsplit=1)]
+            found = [told[m[1].lower()] for m in terms.finditer(article)] if terms else []
+            fields = {field: next((row[field] for row in found if row[field]), None) for field in ("commodity", "price_direction", "sentiment")}
+            amount = AMOUNT.search(article)
+            return json.dumps({"headline": blocks[0].split("\n")[0].strip() or None, "summary": blocks[-1] or None, **fields, "price": amount and amount[2],
+                               "currency": amount and CURRENCIES.get(amount[1], amount[1])})
+
+        def answer(prompt: str) -> str:
+            if prompt.startswith(EXTRACT_PROMPT):
+                return extract(prompt.split("\n\n", 1)[1])
+            if prompt.startswith(DAILY_PROMPT):
+                positive, negative = (int(re.search(rf", {word}: (\d+)", prompt)[1]) for word in ("positive", "negative"))
+            else:
+                positive, negative = ("Sentiment: positive" in prompt) + ("direction: up" in prompt), ("Sentiment: negative" in prompt) + ("direction: down" in prompt)
+            call = "Buy" if positive > negative else "Sell" if negative > positive else "Hold"
+            return f"{call}: {positive} signals point up and {negative} down."
+
+        return lambda prompts: [answer(p) for p in prompts]
+
+    return model
+
+
+#: Setting that names the model for extraction and recommendations: ``lexicon``, ``rules`` or ``module:function``.
+MODEL_CONF = "basinlake.model"
+
+
+def configured_backend(spark: SparkSession, lexicon: Callable[[], DataFrame]) -> RuleBackend | ModelBackend:
+    """The backend that the session names, by default the stand-in model over the word list that ``lexicon`` returns."""
+    name = spark.conf.get(MODEL_CONF, "lexicon")
+    if name == "rules":
+        return RuleBackend()
+    if name == "lexicon":
+        rows = [row.asDict() for row in lexicon().orderBy("term").collect()]  # a word list, not data
+        return ModelBackend(lexicon_model_factory(rows), "lexicon-" + hashlib.sha256(json.dumps(rows).encode()).hexdigest()[:12])
+    module, _, attr = name.partition(":")
+    return ModelBackend(getattr(importlib.import_module(module), attr), name)

@@ -52,3 +52,9 @@ def month_index(month_text) -> Column:
     """``yyyy-MM`` → months since year 0, for month arithmetic on text months."""
     m = _col(month_text)
     return F.substring(m, 1, 4).try_cast("int") * 12 + F.substring(m, 6, 2).try_cast("int") - 1
+
+
+def month_text(index) -> Column:
+    """The ``yyyy-MM`` of a :func:`month_index`."""
+    i = _col(index)
+    return F.format_string("%04d-%02d", F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinlake.plans import analytics, decline, network, quality, warehouse
+from basinlake.plans import analytics, decline, network, quality, reconcile, trace, warehouse
 from basinlake.session import store_root
 from basinlake.sources.tables import TableStore, read_input
 
@@ -193,3 +193,54 @@ def regional_monthly_emissions(spark: SparkSession, source_dir: str) -> DataFram
     """Flared, vented and fuel gas per survey region and month, through the geocoded facilities."""
     v = _vol(spark, source_dir)
     return analytics.regional_monthly_emissions(warehouse.build_facility_emissions(v), warehouse.build_facilities(v))
+
+
+def reconcile_wells_with_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oil and gas per facility and month as its wells report them and as it does itself, with the difference."""
+    return reconcile.reconcile_wells_with_facilities(_ngl(spark, source_dir), _vol(spark, source_dir))
+
+
+def reconcile_facility_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What one facility says it sent to another beside what the other says it received, per month and product."""
+    return reconcile.reconcile_facility_transfers(_vol(spark, source_dir))
+
+
+def audit_warehouse_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows that a join along each documented key between warehouse tables would lose."""
+    vol = _vol(spark, source_dir)
+    return reconcile.audit_warehouse_links({
+        "volumetrics": vol, "ngl_volumes": _ngl(spark, source_dir), "field_codes": read_input(spark, source_dir, "field_codes"),
+        "facilities": warehouse.build_facilities(vol), "operators": warehouse.build_operators(vol), "wells": _wells(spark, source_dir),
+        "facility_emissions": warehouse.build_facility_emissions(vol)})
+
+
+def operator_emissions_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operators ranked by flared plus vented gas per unit of gas produced."""
+    return trace.operator_emissions_intensity(_vol(spark, source_dir))
+
+
+def formation_type_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical monthly oil of a well by its age, for each formation."""
+    return trace.formation_type_curves(_ngl(spark, source_dir))
+
+
+def detect_facility_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a producing facility stood still, with the daily oil and gas lost."""
+    return trace.detect_facility_outages(_vol(spark, source_dir))
+
+
+def build_entity_graph(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the links between wells, facilities, operators, fields and formations, and a table of the linked entities."""
+    store = TableStore(spark, target or store_root(spark, source_dir))
+    vol, ngl = _vol(spark, source_dir), _ngl(spark, source_dir)
+    graph = store.replace(trace.build_entity_graph(vol, ngl), "entity_links")
+    store.replace(trace.linked_entities(graph, vol, ngl), "entities")
+    return graph
+
+
+def build_map_tiles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write facility and well counts per map tile, in order of tiles, so that a map reads one tile from few row groups."""
+    tiles = trace.build_map_tiles(warehouse.build_facilities(_vol(spark, source_dir)), _wells(spark, source_dir))
+    order = ["zoom", "tile_x", "tile_y"]
+    return TableStore(spark, target or store_root(spark, source_dir)).replace(
+        tiles.repartitionByRange(*order).sortWithinPartitions(*order), "map_tiles")

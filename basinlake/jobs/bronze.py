@@ -63,13 +63,22 @@ def build_bronze_articles(spark: SparkSession, source_dir: str, target: str | No
 
 
 def fetch_search_results(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Re-send every distinct query of the stored search log with the configured client and store the responses.
+    """Send every planned search and store the first usable response of the service's tools, or its last error.
 
-    The client comes from ``basinlake.search.client``; without one each
-    request is recorded as failed with the reason.  Responses are stored before
-    anything reads them, because a retried task would send its searches again.
+    The tools come from the setting ``basinlake.search.client``.  Without it, the recorded service in the table
+    ``search_recordings`` answers.
     """
     store = TableStore(spark, target or store_root(spark, source_dir))
-    queries = read_input(spark, source_dir, "search_responses").select("query").distinct()
-    out = search.fetch_search_results(queries, search.client_factory_from_conf(spark))
+    names = spark.conf.get(search.CLIENT_CONF, None)
+    if names:
+        tools = search.client_tools(names)
+    else:
+        recordings = read_input(spark, source_dir, "search_recordings")
+        tools = [search.recorded_tool(recordings, rank) for rank in range(1, (recordings.agg(F.max("tool_rank")).first()[0] or 1) + 1)]
+    out = search.search_with_fallback(search.planned_searches(read_input(spark, source_dir, "search_topics")), tools)
     return store.replace(out.withColumn("response_id", F.xxhash64("query", "requested_at")), "fetched_search_responses")
+
+
+def plan_searches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every planned search with its usable responses so far, and whether it is due."""
+    return search.plan_searches(read_input(spark, source_dir, "search_topics"), read_input(spark, source_dir, "search_responses"))

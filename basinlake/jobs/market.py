@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinlake.functions.enrich import RuleBackend
+from basinlake.functions.enrich import configured_backend
 from basinlake.jobs.bronze import store_bronze_articles
 from basinlake.operators.answers import input_digest, with_cached_answers
-from basinlake.plans import market
+from basinlake.plans import labelling, market, stories
 from basinlake.session import store_root
 from basinlake.sources.tables import TableStore, path_exists, read_input, row_count_table
 
@@ -21,6 +21,11 @@ def _scraped(spark, src) -> DataFrame:
     return read_input(spark, src, "scraped_articles")
 
 
+def _backend(spark: SparkSession, source_dir: str, backend=None):
+    """``backend``, or else the model that the session names."""
+    return backend or configured_backend(spark, lambda: read_input(spark, source_dir, "model_lexicon"))
+
+
 def filter_relevant_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Oil and gas articles: commodity or headline mentions an energy keyword (any case, no word boundaries)."""
     return market.filter_relevant_articles(_silver(spark, source_dir))
@@ -62,30 +67,29 @@ def approx_daily_distinct_urls(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def extract_market_fields(spark: SparkSession, source_dir: str, backend=None) -> DataFrame:
-    """Extract the seven market fields from every scraped article (rule backend unless one is given)."""
-    return market.extract_fields(_scraped(spark, source_dir), backend)
+    """Extract the seven market fields from every scraped article with the session's model."""
+    return market.extract_fields(_scraped(spark, source_dir), _backend(spark, source_dir, backend))
 
 
 def recommend_articles(spark: SparkSession, source_dir: str, backend=None) -> DataFrame:
     """Recommend buy, sell or hold for each extracted article."""
-    return market.recommend_articles(_silver(spark, source_dir), backend)
+    return market.recommend_articles(_silver(spark, source_dir), _backend(spark, source_dir, backend))
 
 
-def gold_summary(silver: DataFrame, store: TableStore, backend=None) -> DataFrame:
-    """Daily summary plus an overall recommendation whose answers are stored once and reused."""
-    backend = backend or RuleBackend()
+def gold_summary(silver: DataFrame, store: TableStore, backend) -> DataFrame:
+    """Daily summary plus an overall recommendation whose answers are stored under the model's name and reused."""
     summary = market.daily_summary(silver)
     key = input_digest(F.lit(backend.name), F.col("commodity"), F.col("market_date"), F.col("article_count"),
                        F.col("positive_count"), F.col("negative_count"), F.col("neutral_count"), F.col("headlines"))
     answer = market.daily_recommendation(backend)
     return with_cached_answers(summary, key, "overall_recommendation", answer,
-                               f"{store.root}/model_answers/daily_recommendation")
+                               f"{store.root}/model_answers/{backend.name.replace(':', '-')}/daily_recommendation")
 
 
 def recommend_daily(spark: SparkSession, source_dir: str, backend=None) -> DataFrame:
     """Overall recommendation per commodity and day from counts and headlines."""
     store = TableStore(spark, store_root(spark, source_dir))
-    return gold_summary(_silver(spark, source_dir), store, backend).select(
+    return gold_summary(_silver(spark, source_dir), store, _backend(spark, source_dir, backend)).select(
         "market_date", "commodity", "article_count", "positive_count", "negative_count", "neutral_count",
         "overall_recommendation")
 
@@ -93,7 +97,7 @@ def recommend_daily(spark: SparkSession, source_dir: str, backend=None) -> DataF
 def build_gold_summary(spark: SparkSession, source_dir: str, target: str | None = None, backend=None) -> DataFrame:
     """Write the gold summary table from the extracted-article snapshot."""
     store = TableStore(spark, target or store_root(spark, source_dir))
-    gold = gold_summary(_silver(spark, source_dir), store, backend)
+    gold = gold_summary(_silver(spark, source_dir), store, _backend(spark, source_dir, backend))
     return store.replace(gold, "gold_market_summary")
 
 
@@ -118,7 +122,7 @@ def build_silver_articles(spark: SparkSession, source_dir: str, target: str | No
     store = TableStore(spark, target or store_root(spark, source_dir))
     bronze_df = store_bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir),
                                       store)
-    return store.replace(market.build_silver(bronze_df, backend), "silver_market_data")
+    return store.replace(market.build_silver(bronze_df, _backend(spark, source_dir, backend)), "silver_market_data")
 
 
 def refresh_market_layers(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -130,8 +134,8 @@ def refresh_market_layers(spark: SparkSession, source_dir: str, target: str | No
     store = TableStore(spark, target or store_root(spark, source_dir))
     bronze_df = store_bronze_articles(read_input(spark, source_dir, "search_responses"), _scraped(spark, source_dir),
                                       store)
-    silver = store.replace(market.build_silver(bronze_df, backend), "silver_market_data")
-    gold = store.replace(gold_summary(silver, store, backend), "gold_market_summary")
+    silver = store.replace(market.build_silver(bronze_df, _backend(spark, source_dir, backend)), "silver_market_data")
+    gold = store.replace(gold_summary(silver, store, _backend(spark, source_dir, backend)), "gold_market_summary")
     return row_count_table(spark, [("bronze_market_data", bronze_df), ("silver_market_data", silver),
                                    ("gold_market_summary", gold)])
 
@@ -140,3 +144,29 @@ def mentioned_vs_benchmark_price(spark: SparkSession, source_dir: str) -> DataFr
     """Monthly average crude price mentioned in articles next to the light-oil benchmark for that month."""
     return market.mentioned_vs_benchmark_price(_silver(spark, source_dir),
                                                read_input(spark, source_dir, "market_prices"))
+
+
+def sentiment_price_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of monthly sentiment with the change of each benchmark up to three months later, per commodity."""
+    return market.sentiment_price_lead(market.normalised_daily_sentiment(_silver(spark, source_dir)), read_input(spark, source_dir, "market_prices"))
+
+
+def group_news_stories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Articles grouped by story: those that share at least 90 % of their words, directly or through others."""
+    return stories.group_news_stories(_scraped(spark, source_dir))
+
+
+def label_article_sentiment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Learn sentiment from all labelled articles but those of the latest month, and predict it for these.
+
+    The model is stored as ``sentiment_model``, and every scraped article that has text, with its predicted
+    sentiment, as ``labelled_articles``.
+    """
+    store = TableStore(spark, target or store_root(spark, source_dir))
+    known = labelling.labelled_articles(_silver(spark, source_dir))
+    latest = known.agg(F.max("month")).first()[0]
+    model = store.replace(labelling.train_sentiment(known.where(F.col("month") < latest)), "sentiment_model")
+    # Rows are numbered where they are read: files give the same order again.
+    articles = _scraped(spark, source_dir).where(F.col("text_data") != "").withColumn("_row", F.monotonically_increasing_id())
+    store.replace(articles.join(labelling.predict_sentiment(articles, model, "_row"), "_row").drop("_row"), "labelled_articles")
+    return labelling.predict_sentiment(known.where(F.col("month") == latest), model, "id")

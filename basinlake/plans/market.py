@@ -148,11 +148,6 @@ def daily_recommendation(backend=None):
     return backend.recommend_daily(F.col("commodity"), F.col("market_date"), counts, F.col("headlines"))
 
 
-def with_daily_recommendation(summary: DataFrame, backend=None) -> DataFrame:
-    """Add ``overall_recommendation`` to a daily summary."""
-    return summary.withColumn("overall_recommendation", daily_recommendation(backend))
-
-
 def extract_fields(bronze: DataFrame, backend=None) -> DataFrame:
     """Bronze articles with the seven extracted fields beside the five bronze columns."""
     backend = backend or RuleBackend()
@@ -174,6 +169,33 @@ def build_silver(bronze: DataFrame, backend=None) -> DataFrame:
     return recommend_articles(relevant, backend).select(*SILVER_COLUMNS)
 
 
+BENCHMARKS = ("wti_usd_bbl", "wcs_usd_bbl", "aeco_cad_gj")
+LEAD_MONTHS = 3
+
+
+def sentiment_price_lead(daily: DataFrame, market_prices: DataFrame) -> DataFrame:
+    """Correlation of a month's sentiment with each benchmark's change in that month and the three after it.
+
+    Months count by the calendar, so a missing month is never skipped over.  The correlation is null for fewer than
+    3 pairs and where either side never changes.
+    """
+    from basinlake.functions.numbers import month_index
+
+    month = month_index(F.date_format("market_date", "yyyy-MM"))
+    monthly = daily.groupBy("commodity", month.alias("m")).agg(
+        ((F.sum("positive_count") - F.sum("negative_count")) / F.sum("article_count")).alias("sentiment"))
+    prices = market_prices.select(month_index("price_month").alias("m"), F.explode(F.array(*[
+        F.struct(F.lit(b).alias("benchmark"), F.col(b).cast("double").alias("price")) for b in BENCHMARKS])).alias("p")).select("m", "p.*")
+    before = prices.select((F.col("m") + 1).alias("m"), "benchmark", F.col("price").alias("before"))
+    changes = prices.join(before, ["m", "benchmark"]).select("m", "benchmark", (F.try_divide("price", "before") - 1).alias("change"))
+    shifted = monthly.select("commodity", "m", "sentiment", F.explode(F.array(*map(F.lit, BENCHMARKS))).alias("benchmark")).withColumn(
+        "lag_months", F.explode(F.array(*map(F.lit, range(LEAD_MONTHS + 1))))).withColumn("m", F.col("m") + F.col("lag_months"))
+    paired = shifted.join(changes, ["m", "benchmark"], "left")
+    s, c = F.when(F.col("change").isNotNull(), F.col("sentiment")), F.col("change")
+    varied = (F.count(c) >= 3) & (F.min(s) < F.max(s)) & (F.min(c) < F.max(c))
+    return paired.groupBy("commodity", "benchmark", "lag_months").agg(F.count(c).alias("months"), F.when(varied, F.corr(s, c)).alias("correlation"))
+
+
 # Equivalent DuckDB statements over the input tables, used by the tests.
 def _norm_sql(c: str) -> str:
     return f"nullif(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
@@ -298,3 +320,17 @@ m AS (SELECT price_month, count(*) AS articles, count(p) AS priced_articles, avg
 SELECT m.*, CAST(mp.wti_usd_bbl AS DOUBLE) AS wti_usd_bbl, m.avg_mentioned_price - CAST(mp.wti_usd_bbl AS DOUBLE) AS avg_gap_usd
 FROM m LEFT JOIN market_prices mp ON mp.price_month = m.price_month
 """
+
+SENTIMENT_PRICE_LEAD_SQL = f"""
+WITH d AS ({NORMALISED_DAILY_SENTIMENT_SQL}),
+s AS (SELECT commodity, date_trunc('month', market_date) AS m, (sum(positive_count) - sum(negative_count)) / sum(article_count) AS s FROM d GROUP BY 1, 2),
+p AS (UNPIVOT (SELECT CAST(price_month || '-01' AS DATE) AS m, wti_usd_bbl::DOUBLE AS wti_usd_bbl, wcs_usd_bbl::DOUBLE AS wcs_usd_bbl,
+                 aeco_cad_gj::DOUBLE AS aeco_cad_gj FROM market_prices) ON {", ".join(BENCHMARKS)} INTO NAME benchmark VALUE price),
+c AS (SELECT a.m, a.benchmark, a.price / b.price - 1 AS c FROM p a JOIN p b ON a.benchmark = b.benchmark AND a.m = b.m + INTERVAL 1 MONTH),
+g AS (SELECT s.commodity, b.benchmark, CAST(l.lag AS INTEGER) AS lag_months, CASE WHEN c.c IS NOT NULL THEN s.s END AS s, c.c AS c
+      FROM s, (SELECT DISTINCT benchmark FROM p) b, range(4) l(lag)
+      LEFT JOIN c ON c.benchmark = b.benchmark AND c.m = s.m + to_months(CAST(l.lag AS INTEGER)))
+SELECT commodity, benchmark, lag_months, count(c) AS months,
+  CASE WHEN count(c) >= 3 AND min(s) < max(s) AND min(c) < max(c) THEN corr(s, c) END AS correlation
+FROM g GROUP BY 1, 2, 3
+"""

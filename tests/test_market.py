@@ -14,6 +14,7 @@ CASES = [
     (jobs.mentioned_price_by_commodity, market.MENTIONED_PRICE_BY_COMMODITY_SQL),
     (jobs.sentiment_direction_agreement, market.SENTIMENT_DIRECTION_AGREEMENT_SQL),
     (jobs.mentioned_vs_benchmark_price, market.MENTIONED_VS_BENCHMARK_PRICE_SQL),
+    (jobs.sentiment_price_lead, market.SENTIMENT_PRICE_LEAD_SQL),
 ]
 
 
@@ -134,3 +135,34 @@ def test_model_backend_drives_silver_extraction_and_filter(spark):
     assert set(rows) == {"1"}
     assert rows["1"].commodity == "crude" and rows["1"].recommendation == "Buy."
     assert silver.columns == market.SILVER_COLUMNS
+
+
+def test_lexicon_model_reads_overlapping_terms_and_recommends(spark):
+    from basinlake.functions.enrich import EXTRACTED_FIELDS, ModelBackend, lexicon_model_factory
+    # Made-up word list and articles for the test.
+    lexicon = [{"term": t, "commodity": c, "price_direction": d, "sentiment": s} for t, c, d, s in [
+        ("gas", "natural gas", None, None), ("gasoline", "gasoline", None, None), ("wti", "WTI crude", None, None), ("falls", None, "down", "negative"),
+        ("holds steady", None, "flat", "neutral"), ("steady rise", None, "up", "positive")]]
+    backend = ModelBackend(lexicon_model_factory(lexicon), "test")
+    rows = [(1, "Gasoline falls on imports\n\nIt was quoted at C$56.66. Gas was up."), (2, "A holds steady rise"), (3, "Nothing"), (4, None)]
+    found = {r.id: r for r in spark.createDataFrame(rows, "id int, text string").select("id", backend.extract(F.col("text")).alias("x")).select("id", "x.*").collect()}
+    assert tuple(found[1][f] for f in EXTRACTED_FIELDS) == (
+        "Gasoline falls on imports", "gasoline", "56.66", "CAD", "down", "negative", "It was quoted at C$56.66. Gas was up.")
+    assert (found[2].price_direction, found[2].sentiment, found[2].commodity) == ("flat", "neutral", None)
+    assert found[3].headline == "Nothing" and found[3].sentiment is None and found[4].headline is None
+    advice = spark.range(1).select(backend.recommend_article(F.lit("s"), F.lit("negative"), F.lit("down")).alias("r")).first().r
+    assert advice.startswith("Sell")
+
+
+def test_sessions_choose_the_model_and_keep_its_answers_apart(spark, sf_small, scratch_dir):
+    import os
+    extracted = jobs.extract_market_fields(spark, sf_small).where("text_data <> ''")
+    assert extracted.where("commodity is not null and sentiment is not null").count() > 0.8 * extracted.count()
+    jobs.build_gold_summary(spark, sf_small, scratch_dir)
+    spark.conf.set("basinlake.model", "rules")
+    try:
+        jobs.build_gold_summary(spark, sf_small, scratch_dir)
+    finally:
+        spark.conf.unset("basinlake.model")
+    names = sorted(os.listdir(scratch_dir + "/model_answers"))
+    assert len(names) == 2 and names[0].startswith("lexicon-") and names[1] == "rules"
