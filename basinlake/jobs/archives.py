@@ -33,17 +33,14 @@ def unpack_report_archives(spark: SparkSession, source_dir: str, target: str | N
 
 def load_reports(spark: SparkSession, archive_rows: DataFrame, store: TableStore, prefix: str,
                  columns: list[str], table: str) -> DataFrame:
-    """Latest readable copy of each archive of one family → staged CSVs → the raw table, replaced.
+    """Latest whole copy of each archive of one family → staged CSVs → the raw table, replaced.
 
-    The table is kept as it is if no copy of an archive can be read as a whole.
+    Of an archive without a whole copy, what can be read of the latest one is loaded; the manifest table
+    has a row without a member for every part that cannot.
     """
     family = archive_rows.where(F.element_at(F.split("path", "/"), -1).startswith(prefix))
-    checked = arc.checked_copies(family)
-    lost = checked.groupBy("path").agg(F.max("whole").alias("whole")).where("not whole").first()
-    if lost is not None:
-        raise ValueError(f"{table} is kept as it is: archive {lost.path} cannot be read")
-    readable = family.join(checked.where("whole"), ["path", "modificationTime"], "left_semi")
-    manifest = stage_archives(arc.latest_copies(readable), store, f"{table}_manifest")
+    best = arc.checked_copies(family).groupBy("path").agg(F.max_by("modificationTime", F.struct("whole", "modificationTime")).alias("modificationTime"))
+    manifest = stage_archives(family.join(best, ["path", "modificationTime"], "left_semi"), store, f"{table}_manifest")
     lines = arc.read_staged_reports(spark, manifest, columns)
     return store.replace(lines, table)
 
@@ -60,21 +57,15 @@ def load_ngl_reports(spark: SparkSession, source_dir: str, target: str | None =
                         "NGL_", NGL_COLUMNS, "ngl_volumes")
 
 
-def _plain_path(path: str) -> str:
-    """Local paths compare without their ``file:`` scheme; other schemes are kept."""
-    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
-
-
 def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame, month: str) -> DataFrame:
     """Replace month ``month`` of the stored volumetrics table with the lines of its latest archives.
 
     The table is kept as one folder per load month: the month of the archive a
     line was loaded from, or its own ProductionMonth for lines that were
-    there before.  Reloading month M therefore writes only M's folder (the
-    fresh load, whatever months its lines name), plus the rare other folders
-    that hold lines of month M, which are rewritten without them.  All new
-    folders are written first and then switched in one marker update, so
-    readers never see a partial month, and a rerun (or a rerun after a stop)
+    there before.  Reloading month M therefore writes only M's folder: the
+    fresh load, whatever months its lines name.  Lines that other archives
+    report for month M stay.  The folder is written first and then switched in
+    one marker update, so readers never see a partial month, and a rerun (or a rerun after a stop)
     yields the same table.  Facilities, operators and facility emissions are
     rebuilt from the new table afterwards.
     """
@@ -84,21 +75,11 @@ def reload_month(spark: SparkSession, store: TableStore, archive_rows: DataFrame
     if damaged is not None:
         raise ValueError(f"month {month} is kept as it is: archive {damaged.path} cannot be read")
     loaded = arc.read_staged_reports(spark, manifest, VOLUMETRIC_COLUMNS).select(*VOLUMETRIC_COLUMNS, "source_path")
-    existing = store.read("volumetrics")
     parts = store.parts("volumetrics")
-    # Folders other than M's that hold lines of month M (one value per file, a bounded listing).
-    files = {_plain_path(r[0]) for r in existing.where(F.col("ProductionMonth") == month)
-             .select(F.input_file_name()).distinct().collect()}
-    stray = [v for v, folder in parts.items()
-             if v != month and any(f.startswith(_plain_path(folder) + "/") for f in files)]
     changed = loaded.select("ProductionMonth")
     if month in parts:
         changed = changed.unionByName(store.read_part("volumetrics", month).select("ProductionMonth"))
-    new_parts = {month: loaded}
-    for value in stray:
-        new_parts[value] = store.read_part("volumetrics", value).where(
-            ~F.coalesce(F.col("ProductionMonth") == month, F.lit(False)))
-    table = store.replace_parts("volumetrics", new_parts, snapshot_key=f"reload-{month}")
+    table = store.replace_parts("volumetrics", {month: loaded}, snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_facilities(table), "facilities", snapshot_key=f"reload-{month}")
     store.replace(warehouse.build_operators(table), "operators", snapshot_key=f"reload-{month}")
     refresh_emissions(store, table, month, changed)

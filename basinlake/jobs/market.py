@@ -10,8 +10,20 @@ from basinlake.jobs.bronze import store_bronze_articles
 from basinlake.operators.answers import input_digest, with_cached_answers
 from basinlake.plans import labelling, market, stories
 from basinlake.session import store_root
+from basinlake.sources.snapshots import load_snapshot, save_snapshot
 from basinlake.sources.tables import TableStore, path_exists, read_input, row_count_table
 
+# The market layers that are saved as CSV, with their columns.
+_ARTICLE = "id string, creation_date timestamp, "
+CSV_SNAPSHOTS = {
+    "bronze_market_data": _ARTICLE + "text_data string, source_url string, reported_date timestamp",
+    "silver_market_data": _ARTICLE + "reported_date timestamp, source_url string, headline string, commodity string, price string, currency string, "
+                                     "price_direction string, sentiment string, summary string, text_data string, recommendation string",
+    "gold_market_summary": "market_date date, commodity string, article_count long, positive_count long, negative_count long, neutral_count long, "
+                           "headlines array<string>, article_recommendations array<string>, latest_entry timestamp, earliest_reported_date timestamp, "
+                           "latest_reported_date timestamp, overall_recommendation string",
+}
+
 
 def _silver(spark, src) -> DataFrame:
     return read_input(spark, src, "news_extracts")
@@ -116,6 +128,25 @@ def import_market_snapshots(spark: SparkSession, source_dir: str, target: str |
     return row_count_table(spark, written)
 
 
+def save_csv_snapshots(tables: dict[str, DataFrame], folder: str) -> None:
+    """Save market tables as ``<name>.csv`` in a folder, for :func:`import_csv_snapshots`."""
+    for name in CSV_SNAPSHOTS:
+        save_snapshot(tables[name], f"{folder}/{name}.csv")
+
+
+def import_csv_snapshots(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store the saved CSV snapshots of the three market layers as tables and return the silver one.
+
+    Nothing is written if a snapshot is missing.
+    """
+    paths = {name: f"{source_dir.rstrip('/')}/{name}.csv" for name in CSV_SNAPSHOTS}
+    missing = [path for path in paths.values() if not path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"missing snapshots: {', '.join(missing)}")
+    store = TableStore(spark, target or store_root(spark, source_dir))
+    return {name: store.replace(load_snapshot(spark, path, CSV_SNAPSHOTS[name]), name) for name, path in paths.items()}["silver_market_data"]
+
+
 def build_silver_articles(spark: SparkSession, source_dir: str, target: str | None = None,
                           backend=None) -> DataFrame:
     """Bronze articles (fetched and scraped) → extracted fields → oil and gas only → recommendation."""

@@ -128,7 +128,7 @@ def test_quoted_line_breaks_and_header_order_survive_loading(spark, scratch_dir)
                           ("2025-02", None, "7.5E3", "land/Vol_2025-02.zip", "x")], key=str)
 
 
-def test_reload_drops_month_lines_held_in_other_months_folders(spark, scratch_dir):
+def test_reload_keeps_lines_that_other_archives_report_for_the_month(spark, scratch_dir):
     import datetime
     import zipfile as zf
 
@@ -170,7 +170,7 @@ def test_reload_drops_month_lines_held_in_other_months_folders(spark, scratch_di
     feb_done = jobs.reload_month(spark, store, archives, "2025-02")
     assert months_volumes(feb_done) == [("2025-01", "1"), ("2025-01", "99"), ("2025-02", "20"), ("2025-03", "3")]
     jan_done = jobs.reload_month(spark, store, archives, "2025-01")
-    assert months_volumes(jan_done) == [("2025-01", "11"), ("2025-02", "20"), ("2025-03", "3")]
+    assert months_volumes(jan_done) == [("2025-01", "11"), ("2025-01", "99"), ("2025-02", "20"), ("2025-03", "3")]
     again = jobs.reload_month(spark, store, archives, "2025-01")
     assert months_volumes(again) == months_volumes(jan_done)
     assert sorted(store.parts("volumetrics")) == ["2025-01", "2025-02", "2025-03"]

@@ -79,9 +79,9 @@ def test_damaged_reissue_keeps_the_lines_of_the_intact_copy(spark, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
     load = lambda rows: jobs.load_reports(spark, spark.createDataFrame(rows, ARCHIVES), store, "Vol_", VOLUMETRIC_COLUMNS, "volumetrics")
     assert load([good, damaged]).count() == 1
-    with pytest.raises(ValueError, match="cannot be read"):
-        load([damaged])
-    assert store.read("volumetrics").count() == 1
+    other = _archive("x/Vol_2025-03.zip", 1, lines)
+    assert [r.source_path for r in load([damaged, other]).collect()] == ["x/Vol_2025-03.zip"]
+    assert [r.path for r in store.read("volumetrics_manifest").where("member_path is null").collect()] == ["x/Vol_2025-02.zip"]
 
 
 def test_reports_beside_a_damaged_nested_archive_are_staged(spark, scratch_dir):
