@@ -37,7 +37,7 @@ def utf8(text: str | None) -> bytes:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound: int) -> DataFrame:
-    """``(doc_id, text, y)``: about ``bound`` labelled documents, chosen by a hash of their id.
+    """``(doc_id, text, y)``: about ``bound`` labelled documents, chosen by a hash of their id, stored.
 
     Rows whose id has CRC-32 remainder 0 modulo 5 are held out and never chosen.  A document with
     several labels takes the largest; null ids and labels are left out.
@@ -47,7 +47,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("y")))
     share = min(1.0, bound / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return documents.select("doc_id", "text").join(chosen, "doc_id")
+    # The choice has about ``bound`` rows for any number of documents, so it goes to them instead of their texts to it.
+    return checkpointed(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def sorted_runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:

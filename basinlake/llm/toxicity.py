@@ -169,9 +169,12 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
                 seen[y].update({"", *words_of(text)})  # the empty word counts documents
             yield pd.DataFrame([(w, y, n) for y in (0, 1) for w, n in seen[y].items()], columns=["word", "y", "n"])
 
+    n_toxic, n_clean = chosen.agg(F.count_if(F.col("y") == 1), F.count_if(F.col("y") == 0)).first()
+    # The lexicon's own rule, before a document is left out: only words that can become its terms reach the driver.
+    frequent = F.col("toxic") * max(1, n_clean) >= 20 * (F.col("clean") + 0.2) * max(1, n_toxic)
     counts = (chosen.select("text", "y").mapInPandas(count, "word string, y int, n long").groupBy("word")
               .agg(F.sum(F.expr("if(y = 1, n, 0)")).alias("toxic"), F.sum(F.expr("if(y = 0, n, 0)")).alias("clean"))
-              .where("word = '' or (toxic >= 3 and toxic > clean)").toPandas())
+              .where((F.col("word") == "") | ((F.col("toxic") >= 3) & frequent)).toPandas())
     size = counts[counts["word"] == ""]
     lexicon = Lexicon(dict(zip(counts["word"], counts["toxic"], strict=True)), dict(zip(counts["word"], counts["clean"], strict=True)),
                       int(size["toxic"].sum()), int(size["clean"].sum()))
