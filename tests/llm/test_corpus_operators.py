@@ -145,7 +145,9 @@ def test_attention_model_learns_an_order_and_sums_to_one():
     assert model.log10(cycle) > 0.3 * before
     seen, wanted = model.windows(np.arange(40))
     assert wanted[wanted >= 0].tolist() == [*range(40), 64]
-    assert np.allclose(np.exp(model.forward(seen)[-1]).sum(2), 1, atol=1e-4)
+    seen, wanted = model.blocks(np.arange(40))
+    assert seen.ravel()[:41].tolist() == [64, *range(40)] and wanted[wanted >= 0].tolist() == [*range(40), 64]
+    assert abs(_all_first(model) - 1) < 1e-3
 
 
 def test_next_subwords_after_counted_pairs_sum_to_one():
@@ -154,8 +156,43 @@ def test_next_subwords_after_counted_pairs_sum_to_one():
     pairs = pd.DataFrame({"pair": [64 * 65, 1, 2], "n": [4, 3, 2]})  # end-0, 0-1, 0-2
     totals = pd.DataFrame({"prev": pairs["pair"] // 65, "class": classes[pairs["pair"] % 65], "n": pairs["n"]}).groupby(["prev", "class"], as_index=False).sum()
     model = scoring.AttentionModel.over(counts, totals, pairs, classes)
-    first = sum(10 ** (model.log10(np.array([i])) - np.log10(np.exp(_end_after(model, i)))) for i in range(64))
-    assert abs(first + np.exp(_end_after(model, None)) - 1) < 1e-3
+    assert abs(_all_first(model) - 1) < 1e-3
+
+
+def test_texts_scored_together_score_as_alone():
+    random_ = np.random.default_rng(2)
+    counts = np.ones(65)
+    none = pd.DataFrame({"prev": [], "class": [], "n": [], "pair": []})
+    model = scoring.AttentionModel.over(counts, none, none, scoring.equal_classes(counts))
+    texts = [random_.integers(0, 64, n) for n in (0, 1, 15, 16, 17, 31, 32, 400)]
+    model.train(texts, steps=20)
+    assert np.allclose(model.score(texts)[0], [model.log10(t) for t in texts], rtol=1e-4)
+    assert all((scoring.unpacked(scoring.packed(t * k)) == t * k).all() for t in texts for k in (1, 5000))
+
+
+def test_training_follows_the_slope_of_the_loss():
+    random_ = np.random.default_rng(4)
+    counts = np.ones(65)
+    none = pd.DataFrame({"prev": [], "class": [], "n": [], "pair": []})
+    model = scoring.AttentionModel.over(counts, none, none, scoring.equal_classes(counts))
+    model.weights["out"] = random_.normal(size=model.weights["out"].shape).astype(np.float32)
+    seen, wanted = model.blocks(random_.integers(0, 64, 100))
+    real = wanted.ravel() >= 0
+
+    def loss():
+        z = model.forward(seen, 0)[-1].astype(float)
+        return (np.log(np.exp(z).sum(1)) - z[np.arange(len(z)), model.classes[wanted.ravel()]])[real].mean()
+
+    moments, start = {}, {k: w.copy() for k, w in model.weights.items()}
+    model.step(seen, wanted, moments, 1, 0.0)
+    for name in ("out", "q", "k", "v", "place"):
+        at = (3, 5)
+        slope = []
+        for move in (1e-2, -1e-2):
+            model.weights = {k: w.copy() for k, w in start.items()}
+            model.weights[name][at] += move
+            slope.append(loss())
+        assert abs(10 * moments[name][0][at] - (slope[0] - slope[1]) / 2e-2) < 2e-3, name
 
 
 def test_scores_do_not_depend_on_how_many_pairs_tasks_hold(spark):
@@ -169,16 +206,24 @@ def test_scores_do_not_depend_on_how_many_pairs_tasks_hold(spark):
 
 def test_all_documents_train_the_attention_weights(spark):
     documents = spark.createDataFrame([(i, "one two three four") for i in range(50)], "doc_id long, text string")
-    start = scoring.train_attention(documents, scoring.TOKENIZER, sample=0)[0]
+    ids = scoring.packed(scoring.subwords("one two three four", scoring.TOKENIZER))
+    encoded = documents.select(F.lit(ids).alias("ids"))
+    start = scoring.train_attention(encoded, 50_257, sample=0)[0]
     assert np.abs(start.weights["out"]).max() > 0
 
 
+def _all_first(model):
+    """Sum of the probabilities of everything that a text can begin with, its end included."""
+    first = sum(10 ** (model.log10(np.array([i])) - np.log10(np.exp(_end_after(model, i)))) for i in range(64))
+    return first + np.exp(_end_after(model, None))
+
+
 def _end_after(model, symbol):
     """Natural log of the probability that a text ends after ``symbol`` (None: at once)."""
     end = len(model.classes) - 1
     if symbol is None:
         return model.log10(np.zeros(0, int)) * np.log(10)
     seen, _ = model.windows(np.array([symbol]))
-    group = model.classes[end]
-    return model.forward(seen)[-1][0, 1, group] + np.log(model.spare[symbol, group] * model.inside[end])
-
+    group, z = model.classes[end], model.forward(seen)[-1][1]
+    share = model.spare[symbol, group] * model.inside[end]
+    return z[group] - np.log(np.exp(z).sum()) + np.log(share)
