@@ -105,14 +105,15 @@ def _verify(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFr
 def link_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for every row of ``vectors`` (vec_id, embedding).
 
-    Equal vectors are compared once and count as linked to each other.  Vectors that are null, empty or
-    zero, or hold null or non-finite components, link with nothing, nor do vectors of different lengths.
+    Equal vectors are compared once and count as linked to each other, also where their ids are missing or repeated.
+    Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing, nor do vectors of
+    different lengths.
     """
     usable = F.coalesce(F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) "
                                "and exists(embedding, x -> x != 0)"), F.lit(False))
     rows = vectors.select("vec_id", "embedding", usable.alias("usable"))
-    distinct = checkpointed(rows.where("usable and vec_id is not null").groupBy(F.col("embedding").alias("v"))
-                            .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("n")))
+    distinct = checkpointed(rows.where("usable").groupBy(F.col("embedding").alias("v")).agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("n"))
+                            .withColumn("node", F.monotonically_increasing_id()))
     pairs = (distinct.select("node", "v").mapInPandas(_spread, "key long, node long, own boolean, small binary")
              .repartition("key").sortWithinPartitions("key").mapInPandas(partial(_compare, least=least), "a long, b long").distinct())
     side = lambda k: distinct.select(F.col("node").alias(k), F.col("v").alias(f"v{k}"), F.col("n").alias(f"n{k}"))
@@ -120,10 +121,11 @@ def link_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
                          .mapInPandas(partial(_verify, least=least), "a long, b long, na long, nb long"))
     others = links.select(F.col("a").alias("node"), F.col("nb").alias("m")).unionAll(links.select("b", "na")).groupBy("node").agg(F.sum("m").alias("m"))
     parts = connected_components(distinct.select("node"), links.select("a", "b"))
-    known = distinct.join(others, "node", "left").join(parts, "node").select(
-        "v", (F.col("n") - 1 + F.coalesce("m", F.lit(0))).alias("n_links"), F.col("component").alias("component_id"))
-    linked = rows.where("usable and vec_id is not null").join(known, F.col("embedding") == F.col("v")).select("vec_id", "n_links", "component_id")
-    return linked.unionByName(rows.where("not usable or vec_id is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
+    placed = distinct.join(others, "node", "left").join(parts, "node")
+    known = placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component").select(
+        "v", (F.col("n") - 1 + F.coalesce("m", F.lit(0))).alias("n_links"), "component_id")
+    linked = rows.where("usable").join(known, F.col("embedding") == F.col("v")).select("vec_id", "n_links", "component_id")
+    return linked.unionByName(rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
 
 
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

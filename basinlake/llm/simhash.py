@@ -155,14 +155,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = MOS
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must be 0 to {MOST_BITS}")
     prints = checkpointed(with_fingerprints(documents, shingle))
-    distinct = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("node")))
+    distinct = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("least")))
     links = (distinct.select("fp").mapInPandas(_expand, "key long, fp long")
              .repartition("key").sortWithinPartitions("key")
              .mapInPandas(partial(_link, most_bits=most_bits), "x long, y long").distinct())
-    edges = (links.join(distinct.select(F.col("fp").alias("x"), F.col("node").alias("a")), "x")
-             .join(distinct.select(F.col("fp").alias("y"), F.col("node").alias("b")), "y").select("a", "b"))
-    parts = connected_components(distinct.select("node").where("node is not null"), edges)
-    named = distinct.join(parts, "node", "left").select("fp", F.col("component").alias("component_id"))
+    # Fingerprints are grouped, not ids, as ids may be missing or repeated.
+    parts = connected_components(distinct.select(F.col("fp").alias("node")), links.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    parts = parts.join(distinct.withColumnRenamed("fp", "node"), "node")
+    least = parts.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = parts.select(F.col("node").alias("fp"), "component").join(least, "component").drop("component")
     return prints.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 

@@ -30,6 +30,45 @@ def test_near_duplicates_of_odd_rows(odd_documents):
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    texts = ["gravel moves in spring floods along the river", "a baker sells bread before the sun is up"]
+    rows = [(5, texts[0]), (5, texts[1]), (None, texts[0]), (7, texts[1]), (4, texts[1].upper()), (None, None)]
+    found = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(found, key=str) == sorted([(5, 5), (None, 5), (5, 4), (7, 4), (4, 4), (None, None)], key=str)
+
+
+def test_fingerprints_without_an_id_still_link_others(spark, monkeypatch):
+    # Made-up fingerprints for the test: the middle one lies within three bits of both others, which lie four apart.
+    prints = spark.createDataFrame([(2, 0), (None, 0b11), (1, 0b1111)], "doc_id long, fp long")
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda documents, shingle: prints)
+    assert {r.component_id for r in simhash.near_duplicates(prints).collect()} == {1}
+
+
+def test_groups_equal_brute_force(spark, monkeypatch):
+    random.seed(8)
+    prints = [random.getrandbits(63) for _ in range(60)]
+    for _ in range(240):
+        near = random.choice(prints)
+        for bit in random.sample(range(63), random.randint(0, 4)):
+            near ^= 1 << bit
+        prints.append(near)
+    group = list(range(len(prints)))
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints[:i]):
+            if (a ^ b).bit_count() <= 3 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fp long")
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda documents, shingle: rows)
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(rows).collect()} == dict(enumerate(group))
+
+
+def test_vectors_with_missing_and_repeated_ids(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (6, [0.0, 1.0]), (None, [2.0, 0.01]), (None, None)]
+    found = [tuple(r) for r in embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()]
+    assert sorted(found, key=str) == sorted([(5, 1, 5), (5, 1, 5), (6, 1, 5), (None, 1, 5), (None, 0, None)], key=str)
+
+
 def test_mix_meets_targets_and_limits(spark):
     random.seed(2)
     rows = [(i, "w " * random.randint(1, 60), random.choice("aaaaaaab")) for i in range(4000)] + [(9999, "w " * 3, None), (8888, None, "a")]
