@@ -8,12 +8,13 @@ are verified by an alignment that stays inside the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinlake.llm.common import read_table, utf8
@@ -24,6 +25,8 @@ EDITS = 0.06
 #: Benchmark items are searched for in blocks of so many, each block in one pass over the documents.
 BLOCK = 5000
 FILTER_BITS = 22
+#: From this character on, scripts do not part words by spaces.
+UNSPACED = "\u2e80"
 #: Every byte but ASCII letters, digits and those of other scripts becomes a space; A-Z become lower case.
 FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 MATCHES = "doc_id long, item_id long, first_byte long, edits int"
@@ -53,10 +56,14 @@ class Items:
     edits: np.ndarray
     least: np.ndarray
     present: np.ndarray
+    #: Items that are too short for q-grams, with a space at either end unless their script has none.
+    short: list[tuple[int, bytes]]
 
     @staticmethod
     def of(rows: list[tuple[int, str | None]]) -> Items:
-        kept = [(i, t) for i, t in ((i, folded(t)) for i, t in rows) if len(t) >= 2 * Q]
+        every = [(i, t) for i, t in ((i, folded(t)) for i, t in rows) if t]
+        kept = [(i, t) for i, t in every if len(t) >= 2 * Q]
+        short = [(i, t if min(t.decode("utf-8", "replace").replace(" ", "\uffff")) >= UNSPACED else b" " + t + b" ") for i, t in every if len(t) < 2 * Q]
         parts = [grams(t) for _, t in kept]
         codes = np.concatenate([np.zeros(0, np.uint64), *parts])
         owner = np.repeat(np.arange(len(kept)), [len(p) for p in parts])
@@ -67,7 +74,7 @@ class Items:
         present = np.zeros(1 << FILTER_BITS, bool)
         present[codes >> np.uint64(64 - FILTER_BITS)] = True
         return Items([i for i, _ in kept], [t for _, t in kept], codes[order], owner[order], place[order], edits,
-                     length + 1 - Q * (edits + 1), present)
+                     length + 1 - Q * (edits + 1), present, short)
 
 
 def banded_distance(item: bytes, text: bytes, slack: int) -> int:
@@ -121,42 +128,67 @@ def passages(text: str | None, items: Items) -> Iterator[tuple[int, int, int]]:
         yield k, begin, distance
 
 
+def short_passages(text: str | None, items: Items) -> Iterator[tuple[int, int]]:
+    """``(item id, first byte)`` of each short item that the text holds word for word."""
+    if items.short:
+        padded = b" " + folded(text) + b" "
+        for item, wanted in items.short:
+            if (at := padded.find(wanted)) >= 0:
+                yield item, at - (wanted[:1] != b" ")
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_byte, edits)``: the benchmark items that each document holds.
 
     ``first_byte`` counts in the folded text and is exact where ``edits`` is 0, else where the search
-    began.  Null, empty and very short items (under 20 folded bytes) match nothing, nor do null texts.
+    began.  Items under 20 folded bytes are found as whole words without edits.  Null and empty items match nothing,
+    nor do null texts.
     """
-    rows, found = [], None
+    found = [_search(documents, items) for items in item_blocks(benchmark)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark's items in blocks, at least one."""
+    rows, some = [], False
     for row in benchmark.select("item_id", "text").distinct().toLocalIterator():
         rows.append((row["item_id"], row["text"]))
         if len(rows) == BLOCK:
-            part, rows = _search(documents, rows), []
-            found = part if found is None else found.unionByName(part)
-    if rows or found is None:
-        part = _search(documents, rows)
-        found = part if found is None else found.unionByName(part)
-    return found
+            yield Items.of(rows)
+            rows, some = [], True
+    if rows or not some:
+        yield Items.of(rows)
 
 
-def _search(documents: DataFrame, rows: list[tuple[int, str | None]]) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(Items.of(rows))
+def _search(documents: DataFrame, block: Items) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(block)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items = shared.value
         for batch in batches:
             found = [(doc, items.ids[k], first, edits) for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True)
                      for k, first, edits in passages(text, items)]
+            found += [(doc, item, first, 0) for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True) for item, first in short_passages(text, items)]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "first_byte", "edits"]).astype("Int64")
 
     return documents.select("doc_id", "text").mapInPandas(scan, MATCHES)
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that hold no benchmark item; rows with a null id are judged by their text as well."""
-    marked = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = find_passages(marked.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
-    return marked.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").drop("row_key")
+    """The rows of ``documents`` that hold no benchmark item, each judged where it is read; all columns stay."""
+    for block in item_blocks(benchmark):
+        documents = documents.where(~_holds_any(documents, block)(F.col("text")))
+    return documents
+
+
+def _holds_any(documents: DataFrame, block: Items) -> Callable[[Column], Column]:
+    shared = documents.sparkSession.sparkContext.broadcast(block)
+
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(passages(t, shared.value), None) is not None or next(short_passages(t, shared.value), None) is not None for t in texts], dtype=bool)
+
+    return holds
 
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ one model judge any language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinlake.llm.common import id_remainder, labelled_sample, read_table, utf8
@@ -107,15 +107,20 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qual
     return fit([np.frombuffer(c, np.int32) for c in found["columns"]], (found["y"].to_numpy() > 0).astype(int))
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """All rows and columns of ``documents`` with ``quality_score`` (0 to 1) added; null and empty texts are scored too."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
+    """A function of a text column that gives each text's score from 0 to 1; null and empty texts are scored too."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 
-    return documents.withColumn("quality_score", score(F.col("text")))
+    return score
+
+
+def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """All rows and columns of ``documents`` with ``quality_score`` added, which replaces a column of that name."""
+    return documents.withColumn("quality_score", scorer(documents.sparkSession, model)(F.col("text")))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinlake.llm.common import id_remainder, labelled_sample, read_table
@@ -201,15 +201,20 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
     return ToxicityModel(lexicon.terms(), boost(x, y), *isotonic(margins, y))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All rows and columns of ``documents`` with ``toxicity`` (0 to 1) added; null and empty texts are scored too."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """A function of a text column that gives each text's score from 0 to 1; null and empty texts are scored too."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.scores(texts), dtype="float64")
 
-    return documents.withColumn("toxicity", score(F.col("text")))
+    return score
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """All rows and columns of ``documents`` with ``toxicity`` added, which replaces a column of that name."""
+    return documents.withColumn("toxicity", scorer(documents.sparkSession, model)(F.col("text")))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

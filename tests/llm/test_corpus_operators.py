@@ -117,6 +117,11 @@ def test_benchmark_copies_with_few_edits_are_found(spark, odd_documents):
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     found = decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 7, 0), (2, 7, 1)}
+    texts = ["Say: what is 6*7? Now.", "what is 6 times 7", "a somewhat is 6 7", "他说天空为什么蓝色的", None]
+    short = spark.createDataFrame([(1, "What is 6 * 7?"), (2, "天空为什么蓝"), (3, "")], "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.first_byte, r.edits) for r in decontaminate.find_passages(documents, short).collect()} == {(0, 1, 4, 0), (3, 2, 6, 0)}
+    assert {r.doc_id for r in decontaminate.without_benchmark(documents, short).collect()} == {1, 2, 4}
     assert decontaminate.without_benchmark(odd_documents, benchmark).count() == 7
 
 
