@@ -19,13 +19,13 @@ from basinlake.session import checkpoint_root
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("quality_score") >= quality.KEEP_FROM).select(docs.columns)
+    return docs.where(quality.scorer(spark, model)(F.col("text")) >= quality.KEEP_FROM)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the toxicity model rejects."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.TOXIC_FROM).select(docs.columns)
+    return docs.where(toxicity.scorer(spark, model)(F.col("text")) < toxicity.TOXIC_FROM)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +33,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows are told apart by a stored number, as ids may be missing or repeated.
     """
-    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    rows = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return decontaminate.without_benchmark(docs, read_table(spark, sf_dir, "benchmark")).select(docs.columns)
+    return decontaminate.without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
