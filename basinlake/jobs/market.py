@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinlake.functions.enrich import configured_backend
 from basinlake.jobs.bronze import store_bronze_articles
 from basinlake.operators.answers import input_digest, with_cached_answers
-from basinlake.plans import labelling, market, stories
+from basinlake.plans import article_search, labelling, market, stories
 from basinlake.session import store_root
 from basinlake.sources.snapshots import load_snapshot, save_snapshot
 from basinlake.sources.tables import TableStore, path_exists, read_input, row_count_table
@@ -187,6 +187,11 @@ def group_news_stories(spark: SparkSession, source_dir: str) -> DataFrame:
     return stories.group_news_stories(_scraped(spark, source_dir))
 
 
+def search_stored_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten stored articles that match each search topic best, so that no new web search is needed."""
+    return article_search.search_articles(read_input(spark, source_dir, "search_topics"), _scraped(spark, source_dir))
+
+
 def label_article_sentiment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Learn sentiment from all labelled articles but those of the latest month, and predict it for these.
 

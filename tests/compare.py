@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["volumetrics", "ngl_volumes", "field_codes", "market_prices", "report_archives", "search_responses",
-          "scraped_articles", "news_extracts"]
+          "scraped_articles", "news_extracts", "search_topics"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
