@@ -114,13 +114,13 @@ def _group_sum(flag, value):
 def build_operators(volumetrics: DataFrame) -> DataFrame:
     """One profile per operator business id over all of its lines.
 
-    Lines are first combined per (operator, facility, month), which is where
-    the volume collapses; the two exact distinct counts then run over that
-    much smaller set instead of expanding every report line.
+    Lines are first combined per (operator, name, facility, month), which is
+    where the volume collapses; names are compared and facilities and months
+    counted over that much smaller set instead of every report line.
     """
     v = volumetrics.where(F.col("OperatorBAID").isNotNull()).select(
         F.col("OperatorBAID").alias("operator_baid"),
-        F.col("OperatorName"),
+        F.col("OperatorName").alias("name"),
         F.col("ReportingFacilityID").alias("facility"),
         F.col("ProductionMonth").alias("month"),
         parse_number("Volume").alias("v"),
@@ -128,8 +128,7 @@ def build_operators(volumetrics: DataFrame) -> DataFrame:
         F.col("ProductID").alias("p"),
     )
     p = F.col("p")
-    fine = v.groupBy("operator_baid", "facility", "month").agg(
-        F.max("OperatorName").alias("name"),
+    fine = v.groupBy("operator_baid", "name", "facility", "month").agg(
         _group_sum(is_oil(p), F.col("v")).alias("oil"),
         _group_sum(is_gas(p), F.col("v")).alias("gas"),
         _group_sum(is_condensate(p), F.col("v")).alias("cond"),
@@ -169,27 +168,28 @@ def build_wells(ngl_volumes: DataFrame, field_codes: DataFrame) -> DataFrame:
 
 
 def build_facility_emissions(volumetrics: DataFrame) -> DataFrame:
-    """Flare, vent, fuel and production volume per facility and month (units as reported)."""
+    """Flare, vent, fuel and production volume per facility and month (units as reported).
+
+    Lines are summed per reported names first, so that names are compared once per variant instead of once per line.
+    """
     v = volumetrics.where(F.col("ActivityID").isin(*EMISSION_ACTIVITIES)).select(
-        "ReportingFacilityID", "ProductionMonth", "ReportingFacilityName", "OperatorBAID", "OperatorName",
-        F.col("ActivityID").alias("a"), parse_number("Volume").alias("v"),
+        F.col("ReportingFacilityID").alias("facility_id"), F.col("ProductionMonth").alias("production_month"),
+        F.col("ReportingFacilityName").alias("facility_name"), F.col("OperatorBAID").alias("operator_baid"),
+        F.col("OperatorName").alias("operator_name"), F.col("ActivityID").alias("a"), parse_number("Volume").alias("v"),
     )
     a, val = F.col("a"), F.col("v")
-    return v.groupBy(
-        F.col("ReportingFacilityID").alias("facility_id"), F.col("ProductionMonth").alias("production_month")
-    ).agg(
-        F.max("ReportingFacilityName").alias("facility_name"),
-        F.max("OperatorBAID").alias("operator_baid"),
-        F.max("OperatorName").alias("operator_name"),
-        _group_sum(a == "FLARE", val).alias("flare_volume"),
-        _group_sum(a == "VENT", val).alias("vent_volume"),
-        _group_sum(a == "FUEL", val).alias("fuel_volume"),
-        _group_sum(a.isin("FLARE", "VENT", "FUEL"), val).alias("total_emissions_volume"),
-        _group_sum(a == "PROD", val).alias("production_volume"),
-    ).select(
-        "facility_id", "facility_name", "operator_baid", "operator_name", "production_month", "flare_volume",
-        "vent_volume", "fuel_volume", "total_emissions_volume", "production_volume",
-    )
+    names = ["facility_name", "operator_baid", "operator_name"]
+    sums = {
+        "flare_volume": a == "FLARE",
+        "vent_volume": a == "VENT",
+        "fuel_volume": a == "FUEL",
+        "total_emissions_volume": a.isin("FLARE", "VENT", "FUEL"),
+        "production_volume": a == "PROD",
+    }
+    fine = v.groupBy("facility_id", "production_month", *names).agg(*[_group_sum(flag, val).alias(name) for name, flag in sums.items()])
+    return fine.groupBy("facility_id", "production_month").agg(
+        *[F.max(name).alias(name) for name in names], *[F.sum(name).alias(name) for name in sums],
+    ).select("facility_id", *names, "production_month", *sums)
 
 
 def market_price_benchmarks(market_prices: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from basinlake.functions.enrich import ModelBackend
+from basinlake.functions.enrich import ModelBackend, RuleBackend
 from basinlake.jobs import analytics, market, production
 from basinlake.plans import market as market_plans
 from basinlake.plans import warehouse
@@ -15,9 +15,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_default_paths_run_without_python(spark, sf_small):
+def test_built_in_paths_run_without_python(spark, sf_small):
     for df in (production.top_oil_producers(spark, sf_small), analytics.facility_volume_balance(spark, sf_small),
-               market.normalised_daily_sentiment(spark, sf_small), market.extract_market_fields(spark, sf_small)):
+               market.normalised_daily_sentiment(spark, sf_small), market.extract_market_fields(spark, sf_small, RuleBackend())):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
