@@ -49,8 +49,8 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The number of copies of each document in a mix whose sources weigh 1, 2, 3 in turn and whose languages keep their words."""
-    return mixing.mix_sources(docs, F.col("rank") % 3 + 1, keep="lang")
+    """The number of copies of each document in a mix whose sources weigh 1, 2, 3 in turn and whose languages, if known, keep their words."""
+    return mixing.mix_sources(docs, F.col("rank") % 3 + 1, keep="lang" if "lang" in docs.columns else None)
 
 
 STAGES = [
