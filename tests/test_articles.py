@@ -1,5 +1,6 @@
 """Story groups against brute force, and sentiment labels on the latest month."""
 
+import itertools
 import os
 import random
 
@@ -59,6 +60,17 @@ def test_many_edited_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 60 * len(rows)  # all pairs would be over a million
 
 
+def test_articles_of_the_same_few_sentences_are_told_apart_before_their_words_are_compared(spark, monkeypatch):
+    compared = []
+    plain = similarity.similar_pairs
+    monkeypatch.setattr(similarity, "similar_pairs", lambda sets, pairs, tenths=9: compared.append(pairs.where("a <> b").count()) or plain(sets, pairs, tenths))
+    sentences = [" ".join(f"s{i}w{j}" for j in range(8)) for i in range(12)]
+    rows = [(f"{i:04}", " ".join([*chosen, f"${i}"])) for i, chosen in enumerate(itertools.combinations(sentences, 4))] + [("copy", " ".join([*sentences[:4], "$x"]))]
+    found = stories.group_news_stories(spark.createDataFrame(rows, "id string, text_data string"))
+    assert {(r.id, r.story_id) for r in found.collect()} == {(i, "0000" if i == "copy" else i) for i, _ in rows}
+    assert sum(compared) < len(rows)
+
+
 def test_sentiment_of_the_latest_month_beats_the_most_frequent_label(spark, data_root, scratch_dir):
     src = os.path.join(data_root, "sf0.1")
     found = market.label_article_sentiment(spark, src, scratch_dir)
