@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from basinlake.jobs import analytics as jobs
+from basinlake.operators import graph
 from basinlake.operators.graph import connected_components, upstream_reach
 
 
@@ -92,3 +93,21 @@ def test_long_chain_and_cycle(spark):
     reach = upstream_reach(spark.createDataFrame([("n040",), ("x",)], "target string"), directed).collect()
     hops = {(r.target, r.node): r.hops for r in reach}
     assert hops[("n040", "n000")] == 40 and hops[("x", "y")] == 1 and len(hops) == 41
+
+
+def test_reach_keeps_no_pairs_while_it_searches(spark, monkeypatch):
+    kept, plain = [], graph._checkpoint
+
+    def counted(df):
+        done = plain(df)
+        kept.append(done.count())
+        return done
+
+    monkeypatch.setattr(graph, "_checkpoint", counted)
+    monkeypatch.setattr(graph, "WORDS", 1)  # 70 targets take two searches
+    ring = [(f"r{i:02}", f"r{(i + step) % 70:02}") for i in range(70) for step in (1, 9)]
+    targets = spark.createDataFrame([(a,) for a, _ in ring], "target string")
+    reach = upstream_reach(targets, spark.createDataFrame(ring, "src string, dst string"))
+    hops = {(r.target, r.node): r.hops for r in reach.collect()}
+    assert len(hops) == 70 * 69 and all(hops[f"r{(i + d) % 70:02}", f"r{i:02}"] == min(k + (d - 9 * k) % 70 for k in range(70)) for i in range(70) for d in range(1, 70))
+    assert max(kept) <= len(ring)
