@@ -72,3 +72,8 @@ def test_search_of_empty_tables(spark, topics, rows):
 def test_search_equals_statement(spark, folder, request):
     source = request.getfixturevalue(folder)
     assert_same(market.search_stored_articles(spark, source), duck(source), article_search.SEARCH_STORED_ARTICLES_SQL, rel=1e-6)
+
+
+def test_pairs_of_topic_and_article_are_not_dealt_anew(spark, sf_small):
+    plan = market.search_stored_articles(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(topic#" in plan and not re.search(r"hashpartitioning\(topic#\d+, id#", plan)
