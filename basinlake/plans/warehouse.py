@@ -17,6 +17,7 @@ from basinlake.functions.survey import (dls_latitude, dls_longitude, facility_ty
                                         within_bounds)
 from basinlake.operators.broadcast import bounded_broadcast
 from basinlake.plans import oracle
+from basinlake.session import stored
 
 VOLUMETRIC_COLUMNS = [
     "ProductionMonth", "OperatorBAID", "OperatorName", "ReportingFacilityID", "ReportingFacilityName",
@@ -88,12 +89,17 @@ def build_facilities(volumetrics: DataFrame) -> DataFrame:
 
     All attributes of a facility come from a single line: the one with the
     earliest month, ties broken by the smallest attribute tuple (NULLs first).
-    ``min(struct(...))`` does that as an ordinary partial/final aggregate.
+    The earliest months are found first, from two columns, so that only the
+    distinct lines of those months are compared as a whole.  The least of
+    texts is found by sorting; without ``repartition``, Spark would drop the
+    step that leaves equal rows out and sort every report line.
     """
-    picked = volumetrics.groupBy(F.col("ReportingFacilityID").alias("facility_id")).agg(
-        F.min(F.struct(F.col("ProductionMonth"), *[F.col(src).alias(dst) for src, dst in FACILITY_ATTRIBUTES]))
-        .alias("line")
-    )
+    facility, month = F.col("ReportingFacilityID"), F.col("ProductionMonth")
+    months = volumetrics.select(facility.alias("facility_id"), month.alias("month")).distinct().repartition("facility_id")
+    first = stored(months.groupBy("facility_id").agg(F.min(F.struct("month")).alias("first")).select("facility_id", "first.month"))
+    lines = volumetrics.join(bounded_broadcast(first), facility.eqNullSafe(F.col("facility_id")) & month.eqNullSafe(F.col("month")))
+    picked = lines.select("facility_id", *[F.col(src).alias(dst) for src, dst in FACILITY_ATTRIBUTES]).distinct().repartition("facility_id").groupBy("facility_id").agg(
+        F.min(F.struct(*[dst for _, dst in FACILITY_ATTRIBUTES])).alias("line"))
     f = picked.select("facility_id", *[F.col(f"line.{dst}").alias(dst) for _, dst in FACILITY_ATTRIBUTES])
     f = f.where(F.col("township").isNotNull() & F.col("range_num").isNotNull() & F.col("meridian").isNotNull())
     t, r, m, s = (parse_int(F.col(c)) for c in ("township", "range_num", "meridian", "section"))

@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "basinlake.store"
 
@@ -58,6 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def store_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """Root folder for tables written by the jobs.
 

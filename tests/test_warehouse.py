@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from basinlake.jobs import production as jobs
@@ -42,3 +44,14 @@ def test_join_related_follows_documented_keys(spark, sf_small):
     assert "facilities_facility_name" in emis.columns
     with pytest.raises(KeyError):
         warehouse.join_related(tables, "operators", "wells")
+
+
+def distinct_before_sorting(df):
+    """Whether rows are reduced by hash before the first sort, so that no sort sees every report line."""
+    steps = re.findall(r"SortAggregate|HashAggregate", df._jdf.queryExecution().executedPlan().toString())
+    return "SortAggregate" in steps and steps[-1] == "HashAggregate"
+
+
+def test_report_lines_are_reduced_before_texts_are_compared(spark, sf_small):
+    vol = spark.read.parquet(f"{sf_small}/volumetrics.parquet")
+    assert distinct_before_sorting(warehouse.build_facilities(vol))
