@@ -90,7 +90,8 @@ def linked_entities(graph: DataFrame, volumetrics: DataFrame, ngl_volumes: DataF
         lines.select(F.explode(F.array(*[F.struct(F.lit(kind).alias("type"), F.col(key).alias("id"), F.col(name).alias("name"))
                                          for kind, key, name in (("facility", "ReportingFacilityID", "ReportingFacilityName"), ("operator", "OperatorBAID", "OperatorName"))])).alias("n"))
         for lines in (volumetrics, ngl_volumes)])
-    names = reported.select("n.*").groupBy("type", "id").agg(F.max("name").alias("name"))
+    # The greatest of texts is found by sorting; without repartition, Spark would drop the distinct and sort every report line.
+    names = reported.select("n.*").distinct().repartition("type", "id").groupBy("type", "id").agg(F.max("name").alias("name"))
     return ends.select("e.*").distinct().join(names, ["type", "id"], "left").select(
         "type", "id", F.when(F.col("type") == "formation", F.col("id")).otherwise(F.col("name")).alias("name"))
 

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from basinlake.jobs import production as jobs
-from basinlake.plans import reports, warehouse
+from basinlake.plans import reports, trace, warehouse
 from compare import assert_same, duck
 
 CASES = [
@@ -55,3 +55,9 @@ def distinct_before_sorting(df):
 def test_report_lines_are_reduced_before_texts_are_compared(spark, sf_small):
     vol = spark.read.parquet(f"{sf_small}/volumetrics.parquet")
     assert distinct_before_sorting(warehouse.build_facilities(vol))
+
+
+def test_names_are_reduced_before_they_are_compared(spark, sf_small):
+    vol, ngl = (spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("volumetrics", "ngl_volumes"))
+    graph = spark.createDataFrame([("well", "w", "facility", "f")], "source_type string, source_id string, target_type string, target_id string")
+    assert distinct_before_sorting(trace.linked_entities(graph, vol, ngl))
