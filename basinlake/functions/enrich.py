@@ -105,11 +105,13 @@ def _model_udf(factory: Callable[[], Callable[[list[str]], list[str]]]):
     def ask(prompts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
         for batch in prompts:
-            mask = batch.notna()
-            answers = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-            if mask.any():
-                answers[mask] = list(model(batch[mask].tolist()))
-            yield answers
+            asked = batch.notna().to_numpy().nonzero()[0].tolist()
+            # Answers are placed one by one: an array of texts would take the longest one's room for each.
+            answers: list[str | None] = [None] * len(batch)
+            if asked:
+                for at, answer in zip(asked, model(batch.iloc[asked].tolist()), strict=True):
+                    answers[at] = answer
+            yield pd.Series(answers, index=batch.index, dtype=object)
 
     return ask.asNondeterministic()
 

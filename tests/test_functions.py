@@ -1,11 +1,14 @@
 """Edge cases of the column helpers, on small rows built here (odd values included)."""
 
 import datetime
+import tracemalloc
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from basinlake.functions.enrich import ModelBackend
 from basinlake.functions.numbers import month_index, parse_decimal, parse_int, parse_number
 from basinlake.functions.products import formation, is_condensate, is_gas, is_oil, is_water
 from basinlake.functions.survey import dls_latitude, dls_longitude, facility_type_name, survey_region, within_bounds
@@ -89,3 +92,14 @@ def test_iso_instant_forms(spark):
     assert spark_tz == "UTC"
     assert got == ["2026-02-18 21:41:17", "2025-10-03 00:00:00", "2025-03-09 19:13:58.870454",
                    "2025-12-21 02:42:07", "2025-12-21 04:42:00", None, None, None, None]
+
+
+def test_one_long_answer_takes_no_room_for_the_others(spark):
+    backend = ModelBackend(lambda: lambda prompts: [p * 2 for p in prompts], "doubled")
+    prompts = pd.Series(["a", None, "b" * 100_000] + ["c"] * 500)  # made up for this test
+    tracemalloc.start()
+    answers = next(backend._ask.func(iter([prompts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert answers.tolist() == ["aa", None, "b" * 200_000] + ["cc"] * 500
+    assert peak < 10_000_000
