@@ -239,6 +239,25 @@ def test_training_follows_the_slope_of_the_loss():
         assert abs(10 * moments[name][0][at] - (slope[0] - slope[1]) / 2e-2) < 2e-3, name
 
 
+def test_tasks_hold_few_texts_at_once():
+    texts = pd.DataFrame({"text": [f"text {i}" for i in range(2 * scoring.HELD + 1)]})
+    parts = list(scoring.few_at_once(iter([texts, texts.head(3)])))
+    assert [len(part) for part in parts] == [scoring.HELD, scoring.HELD, 1, 3]
+    assert pd.concat(parts)["text"].tolist() == [*texts["text"], *texts["text"][:3]]
+
+
+def test_windows_trained_in_parts_add_up():
+    counts = np.ones(65)
+    none = pd.DataFrame({"prev": [], "class": [], "n": [], "pair": []})
+    model = scoring.AttentionModel.over(counts, none, none, scoring.equal_classes(counts))
+    seen, wanted = model.blocks(np.random.default_rng(7).integers(0, 64, 3000))
+    count = np.float32((wanted >= 0).sum())
+    whole, vectors = model.gradients(seen, wanted, count)
+    parts = [model.gradients(seen[at:at + 30], wanted[at:at + 30], count) for at in range(0, len(seen), 30)]
+    assert np.allclose(np.concatenate([x for _, x in parts]), vectors, atol=1e-6)
+    assert all(np.allclose(sum(g[name] for g, _ in parts), whole[name], atol=1e-5) for name in whole)
+
+
 def test_scores_do_not_depend_on_how_many_pairs_tasks_hold(spark):
     random.seed(6)
     words = ["river", "stone", "walk", "green", "morning", "paper", "house", "gravel"]
